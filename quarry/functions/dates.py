@@ -72,6 +72,12 @@ def diff_days(start, end) -> Column:
     return F.datediff(_c(end), _c(start))
 
 
+def hour_start(col) -> Column:
+    """The whole hour at or before a TIMESTAMP_NTZ value, as TIMESTAMP_NTZ."""
+    c = _c(col)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
 def parse_timestamp(col, fmt: str) -> Column:
     """TIMESTAMP_NTZ from text fitting ``fmt`` as a whole, else NULL.
 
