@@ -48,7 +48,7 @@ def to_date(col, fmt: str, strict: bool = False) -> Column:
     """Date from text that fits ``fmt`` as a whole; NULL otherwise (or an error when strict)."""
     if not fmt:
         raise StepError("datetime_functions", "format", "to_date needs a pattern")
-    return F.to_date(_c(col), fmt) if strict else F.try_to_date(_c(col), F.lit(fmt))
+    return F.to_date(_c(col), fmt) if strict else F.try_to_date(_c(col), fmt)
 
 
 def year(col) -> Column:

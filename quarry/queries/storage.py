@@ -18,11 +18,10 @@ from pyspark.sql.types import StructType
 from quarry.plans import sample
 from quarry.plans.job import run_job
 from quarry.plans.workspace import work_dir
-from quarry.queries.common import TRIP_COLUMNS, TRIP_SCHEMA, trips
+from quarry.queries.common import TRIP_SCHEMA, trips
 from quarry.queries.sample_job import DEFAULT_EXCLUDED_ZONE_IDS, SAMPLE_INPUTS, zone_names
 from quarry.sinks.files import file_row_counts, read_partitioned, write_csv_shards, write_parquet
 from quarry.sources.files import CSV_OPTIONS, read_table, table_path
-from quarry.sources.object_store import ObjectStore, read_object_store
 
 
 def parquet_write_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,15 +124,6 @@ def shard_count_reconcile(spark: SparkSession, folder: str, shards: int = 12) ->
     )
 
 
-def object_store_trip_read(spark: SparkSession, folder: str, store: ObjectStore | None = None) -> DataFrame:
-    """The trip table read as Parquet through the object-store reader.
-
-    ``folder`` may be an ``s3a://bucket/prefix`` location, in which case the
-    store's per-bucket endpoint and keys are applied to this read only.
-    """
-    return read_object_store(spark, table_path(folder, "taxi_trips"), store).select(*TRIP_COLUMNS)
-
-
 def sample_job_document(spark: SparkSession, folder: str, out: str) -> dict:
     """The sample job over Parquet inputs in ``folder``, writing its five results below ``out``."""
     excluded = zone_names(read_table(spark, folder, "taxi_zones"), DEFAULT_EXCLUDED_ZONE_IDS)

@@ -321,13 +321,21 @@ def pickup_text_format(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _round_half_up(x, places: int):
+    """Round half up after first fixing the value to 10 decimal places.
+
+    Fixing the value first removes binary floating-point noise, so a
+    quotient such as 2.375 that is computed as 2.37499999... still rounds up.
+    """
+    return F.round(x.cast("decimal(38,10)"), places).cast("double")
+
+
 def trip_fare_math(spark: SparkSession, folder: str) -> DataFrame:
     """Tip percentage, duration in minutes and average speed; NULL where undefined, never an error."""
     t = trips(spark, folder)
     micros = F.timestamp_diff("MICROSECOND", F.col("lpep_pickup_datetime"), F.col("lpep_dropoff_datetime"))
-    tip_pct = F.when(F.col("fare_amount") != 0, F.round(F.try_divide(F.col("tip_amount") * 100.0, F.col("fare_amount")), 1))
-    # Distance per hour as one multiplication and one division, to keep rounding error minimal.
-    speed = F.when(micros > 0, F.round(F.try_divide(F.col("trip_distance") * 3_600_000_000.0, micros), 2))
+    tip_pct = F.when(F.col("fare_amount") != 0, _round_half_up(F.try_divide(F.col("tip_amount") * 100.0, F.col("fare_amount")), 1))
+    speed = F.when(micros > 0, _round_half_up(F.try_divide(F.col("trip_distance") * 3_600_000_000.0, micros), 2))
     return t.select(
         "lpep_pickup_datetime",
         "trip_distance",

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 
 def table_path(folder: str, name: str) -> str:
@@ -23,17 +24,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 # CSV options shared by the reader and writer so text survives a round trip:
-# standard doubled-quote escaping and NULL as an empty unquoted field. Spark
-# writes the empty string as a quoted empty field and reads it back as "".
+# standard doubled-quote escaping, NULL as an empty unquoted field, and
+# surrounding spaces kept (the writer strips them by default). Spark writes
+# the empty string as a quoted empty field and reads it back as "".
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
     "maxCharsPerColumn": "-1",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
+# Spark turns any field equal to the null marker into NULL, including a quoted
+# empty field. Reading quoted empty fields as this marker first, then mapping
+# it back to "", keeps NULL and the empty string apart.
+_QUOTED_EMPTY = "\u0000"
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -47,5 +57,17 @@ def read_csv(
     one split, so deliveries should come as many moderate files rather than
     one huge file.
     """
-    opts = dict(CSV_OPTIONS, header=str(header).lower(), multiLine=str(multiline).lower(), mode="PERMISSIVE")
-    return spark.read.options(**opts).schema(schema).csv(path)
+    opts = dict(
+        CSV_OPTIONS,
+        header=str(header).lower(),
+        multiLine=str(multiline).lower(),
+        mode="PERMISSIVE",
+        emptyValue=_QUOTED_EMPTY,
+    )
+    df = spark.read.options(**opts).schema(schema).csv(path)
+    restored = {
+        f.name: F.when(F.col(f.name) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(f.name))
+        for f in df.schema.fields
+        if isinstance(f.dataType, StringType)
+    }
+    return df.withColumns(restored)
