@@ -41,17 +41,22 @@ def trip_global_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fare_statistics_by_borough(spark: SparkSession, folder: str) -> DataFrame:
-    """Spread and shape of trip totals per pickup borough (NULL borough: no zone)."""
+    """Spread and shape of trip totals per pickup borough (NULL borough: no zone).
+
+    Moments come from one aggregation; the exact median from counts per
+    distinct amount (see ``grouped_median``), joined on the borough.
+    """
     t = trips_with_pickup_borough(spark, folder, "pulocationid", "total_amount")
     x = F.col("total_amount")
-    return t.groupBy("borough").agg(
+    moments = t.groupBy("borough").agg(
         F.count(F.lit(1)).alias("trips"),
         F.stddev_samp(x).alias("stddev"),
         F.var_samp(x).alias("variance"),
         F.skewness(x).alias("skewness"),
         F.kurtosis(x).alias("kurtosis"),
-        F.median(x).alias("median"),
     )
+    medians = summaries.grouped_median(t, ["borough"], "total_amount").withColumnRenamed("borough", "m_borough")
+    return moments.join(medians, moments.borough.eqNullSafe(medians.m_borough), "left").drop("m_borough")
 
 
 def fare_percentiles_approx(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
