@@ -104,7 +104,7 @@ def shard_count_reconcile(spark: SparkSession, folder: str, shards: int = 12) ->
     source = trips(spark, folder)
     write_csv_shards(source, path, shards)
     shard_rows = (
-        spark.read.options(**CSV_OPTIONS)
+        spark.read.options(**CSV_OPTIONS, multiLine="true")
         .schema(StructType.fromDDL(TRIP_SCHEMA))
         .csv(path)
         .select(F.lit(False).alias("is_source"), F.col("_metadata.file_name").alias("file"))

@@ -83,9 +83,12 @@ def write_csv_shards(df: DataFrame, path: str, shards: int, mode: str | None = "
 
 
 def file_row_counts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Data rows per file of a CSV folder, from each row's file metadata."""
+    """Data records per file of a CSV folder, from each record's file metadata.
+
+    Records may span lines when a quoted value holds a line break.
+    """
     return (
-        spark.read.options(**CSV_OPTIONS)
+        spark.read.options(**CSV_OPTIONS, multiLine="true")
         .schema(schema)
         .csv(path)
         .select(F.col("_metadata.file_name").alias("shard_file"))
