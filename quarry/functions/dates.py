@@ -7,6 +7,7 @@ daylight-saving shift is applied.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -78,14 +79,46 @@ def hour_start(col) -> Column:
     return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
 
 
+def loose_shape(fmt: str) -> str:
+    """A regular expression every text fitting datetime pattern ``fmt`` also matches.
+
+    Pattern letters become runs of digits (or of letters, for text fields
+    such as ``a`` or ``MMM``), quoted and other characters stay literal. The
+    shape is deliberately looser than the pattern; it only spares the
+    datetime parser texts that cannot fit.
+    """
+    out, i = ["^[+-]?"], 0
+    while i < len(fmt):
+        ch = fmt[i]
+        if ch == "'":
+            end = fmt.index("'", i + 1)
+            out.append(re.escape(fmt[i + 1 : end]) if end > i + 1 else "'")
+            i = end + 1
+            continue
+        j = i
+        while j < len(fmt) and fmt[j] == ch:
+            j += 1
+        if ch.isalpha():
+            textual = ch in "aEG" or (ch in "ML" and j - i >= 3)
+            piece = "[A-Za-z.]+" if textual else "[0-9]+"
+            if out[-1] != piece:  # adjacent digit fields form one run
+                out.append(piece)
+        else:
+            out.append(re.escape(fmt[i:j]))
+        i = j
+    out.append("$")
+    return "".join(out)
+
+
 def parse_timestamp(col, fmt: str) -> Column:
     """TIMESTAMP_NTZ from text fitting ``fmt`` as a whole, else NULL.
 
-    The lenient parse decides whether the text fits; only then is the exact
-    zone-free parse evaluated, so invalid text can never raise.
+    A cheap shape test skips texts that cannot fit; the lenient parse then
+    decides whether the text fits, and only then is the exact zone-free
+    parse evaluated, so invalid text can never raise.
     """
     text = _c(col)
-    fits = F.try_to_timestamp(text, F.lit(fmt)).isNotNull()
+    fits = text.rlike(loose_shape(fmt)) & F.try_to_timestamp(text, F.lit(fmt)).isNotNull()
     return F.when(fits, F.to_timestamp_ntz(text, F.lit(fmt)))
 
 

@@ -183,3 +183,7 @@ SELECT employee_name, REVERSE(employee_name) AS name_reversed,
        TRANSLATE(employee_name, 'aeiou', 'AEI') AS name_translated
 FROM employee_department
 """
+
+EMPLOYEE_NAME_CASE_SQL = """
+SELECT employee_name, LOWER(employee_name) AS name_lower, UPPER(employee_name) AS name_upper FROM employee_department
+"""

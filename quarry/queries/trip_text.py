@@ -188,3 +188,48 @@ FROM (
   FROM trip_text GROUP BY source_file
 )
 """
+
+_DUCK_FORMATS = ("%Y-%m-%d %H:%M:%S", "%m/%d/%Y %I:%M:%S %p", "%Y%m%d:%H:%M:%S", "%Y-%m-%dT%H:%M:%S")
+
+
+def _duck_time(c: str) -> str:
+    tries = ", ".join(f"try_strptime(trim({c}, ' '), '{f}')" for f in _DUCK_FORMATS)
+    return f"CAST(COALESCE({tries}) AS TIMESTAMP)"
+
+
+TRIP_TIMESTAMP_NORMALIZE_SQL = f"""
+SELECT source_file, lpep_pickup_datetime, lpep_dropoff_datetime,
+       strftime({_duck_time('lpep_pickup_datetime')}, '%Y%m%d:%H:%M:%S') AS pickup_norm,
+       strftime({_duck_time('lpep_dropoff_datetime')}, '%Y%m%d:%H:%M:%S') AS dropoff_norm
+FROM trip_text
+"""
+
+TRIP_TEXT_TO_DATE_SQL = """
+SELECT source_file, lpep_pickup_datetime,
+       CAST(try_strptime(lpep_pickup_datetime, '%Y-%m-%d %H:%M:%S') AS DATE) AS pickup_date
+FROM trip_text
+"""
+
+_DUCK_TYPED = f"""
+SELECT source_file, {_duck_int('vendorid')} AS vendorid,
+       {_duck_time('lpep_pickup_datetime')} AS lpep_pickup_datetime,
+       {_duck_time('lpep_dropoff_datetime')} AS lpep_dropoff_datetime,
+       trim(store_and_fwd_flag, ' ') AS store_and_fwd_flag, {_duck_int('ratecodeid')} AS ratecodeid,
+       {_duck_int('pulocationid')} AS pulocationid, {_duck_int('dolocationid')} AS dolocationid,
+       {_duck_int('passenger_count')} AS passenger_count, {_duck_double('trip_distance')} AS trip_distance,
+       {_duck_double('fare_amount')} AS fare_amount, {_duck_double('tip_amount')} AS tip_amount,
+       {_duck_double('total_amount')} AS total_amount, {_duck_int('payment_type')} AS payment_type
+FROM trip_text
+"""
+
+TRIP_TEXT_LOAD_SQL = f"""
+SELECT * FROM ({_DUCK_TYPED}) WHERE lpep_pickup_datetime IS NOT NULL AND pulocationid IS NOT NULL
+"""
+
+TYPED_TRIP_SOURCES_UNION_SQL = f"""
+SELECT 'taxi_trips' AS source, vendorid, lpep_pickup_datetime, pulocationid, dolocationid, passenger_count, total_amount
+FROM taxi_trips
+UNION ALL
+SELECT source_file, vendorid, lpep_pickup_datetime, pulocationid, dolocationid, passenger_count, total_amount
+FROM ({TRIP_TEXT_LOAD_SQL})
+"""
