@@ -1,3 +1,5 @@
+import contextlib
+import io
 import os
 
 import pytest
@@ -153,3 +155,18 @@ def test_duplicate_columns_are_reported_before_writing(spark, facts, scratch):
     with pytest.raises(StepError):
         run_job(spark, _doc(src, out, steps, outputs))
     assert not os.path.exists(out)
+
+
+def test_checkpointed_step_keeps_rows_and_cuts_lineage(spark, facts):
+    from quarry.plans.pipeline import run_steps
+
+    steps = [
+        {"op": "filter", "output": "kept", "table": "facts", "condition": "v IS NOT NULL", "checkpoint": True},
+        {"op": "aggregate", "output": "total", "table": "kept", "measures": [["sum", "v"]]},
+    ]
+    last, results = run_steps({"facts": facts}, steps)
+    assert last.first()[0] == 62
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        results["kept"].explain()
+    assert "ExistingRDD" in out.getvalue() and "Filter" not in out.getvalue()
