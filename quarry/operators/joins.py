@@ -125,3 +125,35 @@ def ensure_unique_columns(df: DataFrame, target: str) -> DataFrame:
     if dups:
         raise StepError(target, "columns", f"duplicate column names {dups}; rename before writing")
     return df
+
+
+def range_join(
+    df: DataFrame,
+    ranges: DataFrame,
+    value: str,
+    lo: str,
+    hi: str,
+    bucket_width: float | None = None,
+    max_broadcast_rows: int = 10_000,
+) -> DataFrame:
+    """Rows of ``df`` paired with every row of ``ranges`` where ``lo <= value < hi``.
+
+    A range table within ``max_broadcast_rows`` is broadcast and compared
+    with each row in place. A larger one is joined through equal-width
+    buckets: each range is listed under every bucket it overlaps, each value
+    under its own bucket, and the shuffle join on the bucket is followed by
+    the exact range test, so no pair of rows is compared unless their buckets
+    meet. ``bucket_width`` defaults to the mean range width.
+    """
+    cond = (F.col(value) >= F.col(lo)) & (F.col(value) < F.col(hi))
+    if row_count_at_most(ranges, max_broadcast_rows):
+        return df.join(F.broadcast(ranges), cond, "inner")
+    if bucket_width is None:
+        bucket_width = ranges.agg(F.avg(F.col(hi) - F.col(lo))).first()[0] or 1.0
+    width = F.lit(float(bucket_width))
+    spread = ranges.withColumn(
+        "__bucket",
+        F.explode(F.sequence(F.floor(F.col(lo) / width), F.floor(F.col(hi) / width))),
+    )
+    keyed = df.withColumn("__bucket", F.floor(F.col(value) / width))
+    return keyed.join(spread, "__bucket", "inner").where(cond).drop("__bucket")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import dates
 from quarry.operators import columns, summaries, windows
-from quarry.operators.joins import bounded_broadcast
+from quarry.operators.joins import bounded_broadcast, range_join
 from quarry.queries.common import (
     TRIP_COLUMNS,
     business_month,
@@ -139,16 +139,12 @@ DISTANCE_TIERS = (("short", 0.0, 2.0), ("medium", 2.0, 10.0), ("long", 10.0, 100
 def trip_distance_tier_range_join(spark: SparkSession, folder: str, tiers=DISTANCE_TIERS) -> DataFrame:
     """Trips, revenue and mean distance per distance tier, by a range join on the tier bounds.
 
-    The tier table is a parameter of a few rows, so it is broadcast and each
-    trip is compared against every tier in its own task.
+    A small tier table is broadcast and each trip compared with every tier in
+    place; a large one is joined through distance buckets (see ``range_join``).
     """
     tier_df = spark.createDataFrame(list(tiers), "tier STRING, lo DOUBLE, hi DOUBLE")
     t = trips(spark, folder).select("trip_distance", "total_amount")
-    joined = t.join(
-        F.broadcast(tier_df),
-        (F.col("trip_distance") >= F.col("lo")) & (F.col("trip_distance") < F.col("hi")),
-        "inner",
-    )
+    joined = range_join(t, tier_df, "trip_distance", "lo", "hi")
     return joined.groupBy("tier").agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("total_amount").alias("revenue"),

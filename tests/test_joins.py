@@ -67,3 +67,20 @@ def test_union_by_position(facts, spark):
     assert sets.union_tables(facts, other, distinct=True).count() == 7
     with pytest.raises(StepError):
         sets.union_tables(facts, other.select("a"))
+
+
+def test_range_join_broadcast_and_bucketed_paths_agree(spark):
+    values = spark.createDataFrame([(i, i * 0.7) for i in range(60)] + [(99, None)], "id INT, x DOUBLE")
+    ranges = spark.createDataFrame(
+        [("r%d" % i, float(i * 3), float(i * 3 + 5)) for i in range(15)] + [("wide", 0.0, 40.0), ("empty", 7.0, 7.0)],
+        "name STRING, lo DOUBLE, hi DOUBLE",
+    )
+    expected = sorted(
+        (i, n) for i, x in [(i, i * 0.7) for i in range(60)] for n, lo, hi in
+        [("r%d" % k, k * 3.0, k * 3.0 + 5) for k in range(15)] + [("wide", 0.0, 40.0), ("empty", 7.0, 7.0)]
+        if lo <= x < hi
+    )
+    small = joins.range_join(values, ranges, "x", "lo", "hi")
+    bucketed = joins.range_join(values, ranges, "x", "lo", "hi", bucket_width=2.5, max_broadcast_rows=3)
+    for out in (small, bucketed):
+        assert sorted((r.id, r.name) for r in out.collect()) == expected
