@@ -233,3 +233,26 @@ UNION ALL
 SELECT source_file, vendorid, lpep_pickup_datetime, pulocationid, dolocationid, passenger_count, total_amount
 FROM ({TRIP_TEXT_LOAD_SQL})
 """
+
+
+def trip_text_quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each delivered file that the typed load would quarantine, per reason."""
+    return (
+        quarantined_trip_text(trip_text(spark, folder))
+        .groupBy("source_file", "reason")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+
+
+TRIP_TEXT_QUARANTINE_REPORT_SQL = f"""
+SELECT source_file, reason, CAST(COUNT(*) AS BIGINT) AS rows
+FROM (
+  SELECT source_file,
+         concat_ws('; ',
+                   CASE WHEN {_duck_time('lpep_pickup_datetime')} IS NULL THEN 'pickup time missing or unparseable' END,
+                   CASE WHEN {_duck_int('pulocationid')} IS NULL THEN 'pickup zone missing or not an integer' END) AS reason
+  FROM trip_text
+)
+WHERE reason <> ''
+GROUP BY source_file, reason
+"""

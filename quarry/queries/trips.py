@@ -807,3 +807,21 @@ SELECT business_month, rule, CAST(rows AS BIGINT) AS rows FROM (
   SELECT business_month, 'repeated_row', repeated_row FROM d
 ) WHERE rows > 0
 """
+
+
+def pickup_zone_skew_report(spark: SparkSession, folder: str, hot_share: float = 0.05) -> DataFrame:
+    """Trips per pickup zone id, their share of all trips, and whether the zone is hot.
+
+    A hot zone (share at least ``hot_share``) is a candidate for salting or
+    for a broadcast lookup before large joins on the pickup id. The share is
+    computed over the per-zone counts, which are bounded by the zone count.
+    """
+    counts = trips(spark, folder).groupBy("pulocationid").agg(F.count(F.lit(1)).alias("trips"))
+    share = F.col("trips") / F.sum("trips").over(Window.partitionBy())
+    return counts.withColumn("share", share).withColumn("hot", F.col("share") >= hot_share)
+
+
+PICKUP_ZONE_SKEW_REPORT_SQL = """
+SELECT pulocationid, trips, trips / SUM(trips) OVER () AS share, trips / SUM(trips) OVER () >= 0.05 AS hot
+FROM (SELECT pulocationid, CAST(COUNT(*) AS BIGINT) AS trips FROM taxi_trips GROUP BY pulocationid)
+"""
