@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarry.functions import dates
 from quarry.functions.numbers import parse_double, parse_int
@@ -17,7 +18,7 @@ from quarry.operators import columns
 from quarry.plans.workspace import work_dir
 from quarry.queries.common import trips
 from quarry.sinks.files import write_parquet
-from quarry.sources.files import read_table
+from quarry.sources.files import read_parquet, table_path
 
 TRIP_TEXT_SCHEMA = (
     "source_file STRING, vendorid STRING, lpep_pickup_datetime STRING, lpep_dropoff_datetime STRING, "
@@ -49,7 +50,8 @@ TYPED_COLUMNS = (
 
 
 def trip_text(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "trip_text")
+    """Delivered trip text read with its declared all-text schema, never an inferred one."""
+    return read_parquet(spark, table_path(folder, "trip_text"), StructType.fromDDL(TRIP_TEXT_SCHEMA))
 
 
 def typed_trip_columns():
