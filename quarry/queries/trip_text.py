@@ -258,3 +258,28 @@ FROM (
 WHERE reason <> ''
 GROUP BY source_file, reason
 """
+
+
+def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file: its rows, its distinct rows and the rows that repeat an earlier one.
+
+    A file delivered twice shows up as repeated rows under the same file
+    name. Rows are first reduced to one row per distinct text row with its
+    copy count (a partial aggregate, so a heavily repeated row never piles
+    up in one task), then summed per file.
+    """
+    text = trip_text(spark, folder)
+    copies = text.groupBy(*text.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return (
+        copies.groupBy("source_file")
+        .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+        .withColumn("repeated_rows", F.col("rows") - F.col("distinct_rows"))
+    )
+
+
+DUPLICATE_DELIVERY_REPORT_SQL = """
+SELECT source_file, CAST(SUM(copies) AS BIGINT) AS rows, CAST(COUNT(*) AS BIGINT) AS distinct_rows,
+       CAST(SUM(copies) - COUNT(*) AS BIGINT) AS repeated_rows
+FROM (SELECT *, COUNT(*) AS copies FROM trip_text GROUP BY ALL)
+GROUP BY source_file
+"""
