@@ -10,7 +10,8 @@ attempt instead of adding to it:
   quarantine, one folder per batch (written with overwrite);
 * ``hourly_pickups``: running pickup counts per zone and clock hour; each
   batch appends the counts it changed, and the current table is the latest
-  count per key;
+  count per key (``compact_hourly_pickups`` folds the updates into a
+  snapshot so reads stay short);
 * ``dedupe_trips``: emits each distinct trip row once through the
   exactly-once file sink.
 
@@ -22,12 +23,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from quarry.functions.dates import hour_start
+from quarry.plans.pipeline import checkpointed
 from quarry.queries.trip_text import TRIP_TEXT_SCHEMA, TYPED_COLUMNS, parse_trip_text, quarantined_trip_text
 from quarry.sinks.files import write_parquet
 
@@ -101,14 +104,48 @@ def hourly_pickups(stream: DataFrame, out: str) -> DataStreamWriter:
     return counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out, lambda b: {"updates": b}))
 
 
+def _latest_snapshot(spark: SparkSession, out: str) -> tuple[DataFrame | None, int]:
+    snapshots_path = f"{out}/snapshots"
+    try:
+        snapshots = spark.read.parquet(snapshots_path)
+    except AnalysisException:
+        return None, -1
+    upto = snapshots.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, -1
+    latest = snapshots.where(F.col("upto") == upto).select(
+        "pulocationid", "hour_start", "pickups", F.col("upto").alias("batch_id")
+    )
+    return latest, int(upto)
+
+
 def current_hourly_pickups(spark: SparkSession, out: str) -> DataFrame:
-    """The latest count per (zone id, hour) among all appended updates."""
-    updates = spark.read.parquet(f"{out}/updates")
-    return updates.groupBy("pulocationid", "hour_start").agg(
+    """The latest count per (zone id, hour): the newest snapshot plus every later update."""
+    snapshot, upto = _latest_snapshot(spark, out)
+    updates = spark.read.parquet(f"{out}/updates").where(F.col("batch_id") > upto)
+    updates = updates.select("pulocationid", "hour_start", "pickups", "batch_id")
+    rows = updates if snapshot is None else snapshot.unionByName(updates)
+    return rows.groupBy("pulocationid", "hour_start").agg(
         F.max_by("pickups", "batch_id").cast("bigint").alias("pickups")
     )
 
 
+def compact_hourly_pickups(spark: SparkSession, out: str) -> str:
+    """Write the current counts as a new snapshot, so later reads skip the updates it covers.
+
+    Each snapshot is a folder ``snapshots/upto=<last batch>``; readers use
+    the newest. A snapshot depends only on the updates it covers, so a
+    compaction that stopped part way is simply run again and rewrites the
+    same folder. Nothing is deleted.
+    """
+    upto = spark.read.parquet(f"{out}/updates").agg(F.max("batch_id")).first()[0]
+    path = f"{out}/snapshots/upto={upto}"
+    # Materialized first: the newest snapshot being read may be this very folder.
+    snapshot = checkpointed(current_hourly_pickups(spark, out))
+    write_parquet(snapshot, path, "overwrite")
+    return path
+
+
 def run_hourly_pickups(
     spark: SparkSession, source: str, out: str, checkpoint: str, schema: str, files_per_trigger: int | None = None
 ) -> DataFrame:

@@ -45,6 +45,7 @@ def test_dedupe_and_hourly_counts_survive_restarts(spark, data_dir, scratch):
     streams.run_hourly_pickups(spark, incoming, hp_out, hp_ck, TRIP_SCHEMA)
     # Late deliveries repeat early rows: they must not be emitted or counted twice as new data.
     _deliver(late.unionByName(early.limit(50)), incoming, "late")
+    streams.compact_hourly_pickups(spark, hp_out)
     dedupe = streams.run_dedupe_trips(spark, incoming, dd_out, dd_ck, TRIP_SCHEMA)
     hourly = streams.run_hourly_pickups(spark, incoming, hp_out, hp_ck, TRIP_SCHEMA)
     ok, why = rows_match(_rows(dedupe), _rows(trips.distinct()))
@@ -55,3 +56,7 @@ def test_dedupe_and_hourly_counts_survive_restarts(spark, data_dir, scratch):
     ).agg(F.count(F.lit(1)).alias("pickups"))
     ok, why = rows_match(_rows(hourly), _rows(expected))
     assert ok, why
+    streams.compact_hourly_pickups(spark, hp_out)
+    streams.compact_hourly_pickups(spark, hp_out)
+    ok, why = rows_match(_rows(streams.current_hourly_pickups(spark, hp_out)), _rows(expected))
+    assert ok, why
