@@ -1,0 +1 @@
+"""Column builders for text, dates and strict number parsing."""

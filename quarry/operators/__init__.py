@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame steps: columns, joins, set operations, summaries and windows."""

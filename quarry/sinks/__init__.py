@@ -1,0 +1 @@
+"""Writers for Parquet and CSV files, JDBC databases, object stores and catalog tables."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over folders of delivered files."""
