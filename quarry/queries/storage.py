@@ -98,13 +98,15 @@ def shard_count_reconcile(spark: SparkSession, folder: str, shards: int = 12) ->
     """Write the CSV shards, then compare their data rows with the source row count.
 
     Source rows and shard rows are counted in one aggregation over the union
-    of both, using each shard row's file metadata; no join is needed.
+    of both, using each shard row's file metadata; no join is needed. Trip
+    rows hold no free text, so the shards are read line by line and split
+    across tasks.
     """
     path = work_dir(spark, "trip-csv-reconcile")
     source = trips(spark, folder)
     write_csv_shards(source, path, shards)
     shard_rows = (
-        spark.read.options(**CSV_OPTIONS, multiLine="true")
+        spark.read.options(**CSV_OPTIONS)
         .schema(StructType.fromDDL(TRIP_SCHEMA))
         .csv(path)
         .select(F.lit(False).alias("is_source"), F.col("_metadata.file_name").alias("file"))

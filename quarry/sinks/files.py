@@ -82,13 +82,14 @@ def write_csv_shards(df: DataFrame, path: str, shards: int, mode: str | None = "
     (df.repartition(shards).write.mode(save_mode(mode, path)).options(**CSV_OPTIONS).csv(path))
 
 
-def file_row_counts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def file_row_counts(spark: SparkSession, path: str, schema: StructType, multiline: bool = False) -> DataFrame:
     """Data records per file of a CSV folder, from each record's file metadata.
 
-    Records may span lines when a quoted value holds a line break.
+    Set ``multiline`` when quoted values may hold line breaks; it makes each
+    file a single split, so leave it off for tables without free text.
     """
     return (
-        spark.read.options(**CSV_OPTIONS, multiLine="true")
+        spark.read.options(**CSV_OPTIONS, multiLine=str(multiline).lower())
         .schema(schema)
         .csv(path)
         .select(F.col("_metadata.file_name").alias("shard_file"))

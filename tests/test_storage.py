@@ -59,7 +59,7 @@ def test_csv_round_trip_keeps_quotes_breaks_nulls_and_empty_text(spark, scratch)
     write_csv_shards(df, path, 3)
     back = read_csv(spark, path, "k STRING, v STRING", multiline=True)
     assert _rows(back) == _rows(df)
-    counts = file_row_counts(spark, path, df.schema)
+    counts = file_row_counts(spark, path, df.schema, multiline=True)
     assert counts.count() == 3 and sum(r.row_count for r in counts.collect()) == 6
 
 
