@@ -1,6 +1,6 @@
 """Command-line entry point: run a JSON job document on the current Spark cluster.
 
-    spark-submit --py-files quarry.zip -m quarry.cli job.json
+    spark-submit --py-files quarry.zip quarry/cli.py job.json
     python -m quarry.cli job.json --validate-only
 
 The session comes from ``spark-submit`` (master, executors, memory); the job
