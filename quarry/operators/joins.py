@@ -34,9 +34,9 @@ JOIN_TYPES = {
     "cross": "cross",
 }
 
-# Default bound for broadcasting a join side: well under the memory a task
-# can spare for a hash table of narrow dimension rows.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Default bound for broadcasting a join side: for narrow rows (under ~100 bytes)
+# this keeps the broadcast hash table under ~50 MB per executor.
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:

@@ -28,7 +28,7 @@ RANK_FUNCTIONS = ("rank", "dense_rank", "row_number", "lag", "lead", "first_valu
 VALUE_FUNCTIONS = ("rank", "dense_rank", "first_value", "last_value", "running_sum")
 
 # Distinct (partition, order value) pairs broadcast when joining results back.
-VALUE_TABLE_BROADCAST_ROWS = 2_000_000
+VALUE_TABLE_BROADCAST_ROWS = 500_000
 
 
 def _order(col: str, ascending: bool) -> Column:
