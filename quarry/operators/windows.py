@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from quarry.errors import StepError
 from quarry.operators.joins import bounded_broadcast
 
-RANK_FUNCTIONS = ("rank", "dense_rank", "row_number", "lag", "lead", "first_value", "last_value")
 VALUE_FUNCTIONS = ("rank", "dense_rank", "first_value", "last_value", "running_sum")
 
 # Distinct (partition, order value) pairs broadcast when joining results back.
