@@ -16,6 +16,7 @@ one row per distinct order value instead of one task sorting all its rows.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -60,7 +61,13 @@ def window_column(
     ascending: bool | Sequence[bool] = True,
     offset: int = 1,
 ) -> DataFrame:
-    """Add one window function column computed with the default frame."""
+    """Add one window function column computed with the default frame.
+
+    Without partition columns every row goes to a single task, so a warning
+    is issued; reduce the data first (for example aggregate it) in that case.
+    """
+    if not partition_by:
+        warnings.warn("window without partition columns runs in a single task", stacklevel=2)
     w = window_spec(partition_by, order_by, ascending)
     name = fn.lower()
     if name == "rank":
