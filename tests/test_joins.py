@@ -84,3 +84,9 @@ def test_range_join_broadcast_and_bucketed_paths_agree(spark):
     bucketed = joins.range_join(values, ranges, "x", "lo", "hi", bucket_width=2.5, max_broadcast_rows=3)
     for out in (small, bucketed):
         assert sorted((r.id, r.name) for r in out.collect()) == expected
+
+
+def test_cross_join_keeps_its_condition(facts, lookup):
+    tables = {"facts": facts, "lookup": lookup}
+    assert joins.join_chain(tables, "facts", [joins.JoinSpec("lookup", "true", "cross")]).count() == 18
+    assert joins.join_chain(tables, "facts", [joins.JoinSpec("lookup", "lookup.n = 'A'", "cross")]).count() == 6
