@@ -2,16 +2,17 @@
 
 Each job reads a folder of files as a Structured Streaming file source and
 keeps its progress in a checkpoint folder, so a stopped job resumes with the
-first unprocessed file and never processes a file twice. Outputs are written
-so that a micro-batch replayed after a failure replaces its own earlier
-attempt instead of adding to it:
+first unprocessed file and never processes a file twice. No output is ever
+deleted or overwritten; a micro-batch replayed after a failure is made
+harmless instead:
 
-* ``ingest_trip_text``: parses delivered text into typed trips and a
-  quarantine, one folder per batch (written with overwrite);
+* ``ingest_trip_text``: typed trips and quarantined text go through two
+  exactly-once file sinks, whose commit logs hide any uncommitted attempt;
 * ``hourly_pickups``: running pickup counts per zone and clock hour; each
-  batch appends the counts it changed, and the current table is the latest
-  count per key (``compact_hourly_pickups`` folds the updates into a
-  snapshot so reads stay short);
+  batch attempt appends the counts it changed under its own attempt folder,
+  and readers use the newest attempt of each batch and the latest count per
+  key (``compact_hourly_pickups`` folds the updates into a snapshot so reads
+  stay short);
 * ``dedupe_trips``: emits each distinct trip row once through the
   exactly-once file sink.
 
@@ -21,7 +22,7 @@ same writers can run continuously with another trigger.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from quarry.functions.dates import hour_start
-from quarry.plans.pipeline import checkpointed
 from quarry.queries.trip_text import TRIP_TEXT_SCHEMA, TYPED_COLUMNS, parse_trip_text, quarantined_trip_text
 from quarry.sinks.files import write_parquet
 
@@ -58,27 +58,24 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
         raise query.exception()
 
 
-def _batch_writer(out: str, build: Callable[[DataFrame], dict[str, DataFrame]]):
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for name, df in build(batch).items():
-                write_parquet(df, f"{out}/{name}/batch_id={batch_id}", "overwrite")
-        finally:
-            batch.unpersist()
-
-    return write_batch
-
+def ingest_trip_text(stream: DataFrame, out: str) -> tuple[DataStreamWriter, DataStreamWriter]:
+    """Writers for typed rows (``out``/typed) and quarantined text with a reason (``out``/quarantine).
 
-def ingest_trip_text(stream: DataFrame, out: str) -> DataStreamWriter:
-    """Typed rows to ``out``/typed and quarantined rows (text plus reason) to ``out``/quarantine."""
-    return stream.writeStream.foreachBatch(
-        _batch_writer(out, lambda b: {"typed": parse_trip_text(b), "quarantine": quarantined_trip_text(b)})
+    The two run as separate queries with separate checkpoints; each reads
+    every delivered file once and commits through the file sink's log.
+    """
+    typed = parse_trip_text(stream).writeStream.format("parquet").outputMode("append").option("path", f"{out}/typed")
+    quarantine = (
+        quarantined_trip_text(stream)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", f"{out}/quarantine")
     )
+    return typed, quarantine
 
 
 def ingested_trips(spark: SparkSession, out: str) -> DataFrame:
-    """All typed rows ingested so far."""
+    """All typed rows committed so far."""
     return spark.read.parquet(f"{out}/typed").select(*TYPED_COLUMNS)
 
 
@@ -86,11 +83,22 @@ def run_trip_text_ingest(
     spark: SparkSession, source: str, out: str, checkpoint: str, fmt: str = "parquet", files_per_trigger: int | None = None
 ) -> DataFrame:
     """Ingest every delivered text file not yet processed; return all typed rows."""
-    stream = read_stream(spark, source, TRIP_TEXT_SCHEMA, fmt, files_per_trigger)
-    run_available(ingest_trip_text(stream, out), checkpoint)
+    typed, quarantine = ingest_trip_text(read_stream(spark, source, TRIP_TEXT_SCHEMA, fmt, files_per_trigger), out)
+    run_available(typed, f"{checkpoint}/typed")
+    run_available(quarantine, f"{checkpoint}/quarantine")
     return ingested_trips(spark, out)
 
 
+def _attempt_writer(out: str):
+    """Append each batch attempt under ``batch_id=<id>/attempt=<start time>``."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        attempt = time.time_ns()
+        write_parquet(batch, f"{out}/updates/batch_id={batch_id}/attempt={attempt}", "errorifexists")
+
+    return write_batch
+
+
 def hourly_pickups(stream: DataFrame, out: str) -> DataStreamWriter:
     """Running pickups per (zone id, clock hour); every batch appends the counts it changed.
 
@@ -101,28 +109,35 @@ def hourly_pickups(stream: DataFrame, out: str) -> DataStreamWriter:
     counts = stream.groupBy("pulocationid", hour_start("lpep_pickup_datetime").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("pickups")
     )
-    return counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out, lambda b: {"updates": b}))
+    return counts.writeStream.outputMode("update").foreachBatch(_attempt_writer(out))
+
+
+def _newest_attempts(df: DataFrame, key: str) -> DataFrame:
+    """Rows of the newest attempt for each value of ``key``."""
+    newest = df.groupBy(key).agg(F.max("attempt").alias("attempt"))
+    return df.join(F.broadcast(newest), [key, "attempt"], "left_semi")
 
 
 def _latest_snapshot(spark: SparkSession, out: str) -> tuple[DataFrame | None, int]:
-    snapshots_path = f"{out}/snapshots"
     try:
-        snapshots = spark.read.parquet(snapshots_path)
+        snapshots = spark.read.parquet(f"{out}/snapshots")
     except AnalysisException:
         return None, -1
     upto = snapshots.agg(F.max("upto")).first()[0]
     if upto is None:
         return None, -1
-    latest = snapshots.where(F.col("upto") == upto).select(
-        "pulocationid", "hour_start", "pickups", F.col("upto").alias("batch_id")
-    )
-    return latest, int(upto)
+    latest = _newest_attempts(snapshots.where(F.col("upto") == upto), "upto")
+    return latest.select("pulocationid", "hour_start", "pickups", F.col("upto").alias("batch_id")), int(upto)
 
 
 def current_hourly_pickups(spark: SparkSession, out: str) -> DataFrame:
-    """The latest count per (zone id, hour): the newest snapshot plus every later update."""
+    """The latest count per (zone id, hour): the newest snapshot plus every later update.
+
+    Only the newest attempt of each batch is used, so a batch replayed after
+    a failure counts once.
+    """
     snapshot, upto = _latest_snapshot(spark, out)
-    updates = spark.read.parquet(f"{out}/updates").where(F.col("batch_id") > upto)
+    updates = _newest_attempts(spark.read.parquet(f"{out}/updates").where(F.col("batch_id") > upto), "batch_id")
     updates = updates.select("pulocationid", "hour_start", "pickups", "batch_id")
     rows = updates if snapshot is None else snapshot.unionByName(updates)
     return rows.groupBy("pulocationid", "hour_start").agg(
@@ -133,16 +148,13 @@ def current_hourly_pickups(spark: SparkSession, out: str) -> DataFrame:
 def compact_hourly_pickups(spark: SparkSession, out: str) -> str:
     """Write the current counts as a new snapshot, so later reads skip the updates it covers.
 
-    Each snapshot is a folder ``snapshots/upto=<last batch>``; readers use
-    the newest. A snapshot depends only on the updates it covers, so a
-    compaction that stopped part way is simply run again and rewrites the
-    same folder. Nothing is deleted.
+    Each snapshot goes to a new folder ``snapshots/upto=<last batch>/attempt=<time>``;
+    readers use the newest attempt of the newest snapshot, so a compaction
+    that stopped part way is simply run again. Nothing is deleted.
     """
     upto = spark.read.parquet(f"{out}/updates").agg(F.max("batch_id")).first()[0]
-    path = f"{out}/snapshots/upto={upto}"
-    # Materialized first: the newest snapshot being read may be this very folder.
-    snapshot = checkpointed(current_hourly_pickups(spark, out))
-    write_parquet(snapshot, path, "overwrite")
+    path = f"{out}/snapshots/upto={upto}/attempt={time.time_ns()}"
+    write_parquet(current_hourly_pickups(spark, out), path, "errorifexists")
     return path
 
 
