@@ -62,6 +62,21 @@ def trips_with_pickup_borough(spark: SparkSession, folder: str, *trip_columns: s
     )
 
 
+# Amounts and distances are summed as decimals: the total is exact and does
+# not depend on the order in which partitions are combined.
+EXACT_DECIMAL = "decimal(28,10)"
+
+
+def exact_sum(col: str):
+    """Exact sum of a DOUBLE column, as a decimal (NULL when the group has no value)."""
+    return F.sum(F.col(col).cast(EXACT_DECIMAL))
+
+
+def exact_mean(col: str):
+    """Mean of a DOUBLE column: the exact sum, rounded once to DOUBLE, over the count of values."""
+    return exact_sum(col).cast("double") / F.count(col)
+
+
 def business_month(col: str = "business_dt"):
     """Business date as ``yyyy-MM`` text."""
     return F.date_format(F.col(col), "yyyy-MM")

@@ -21,6 +21,8 @@ from quarry.operators.joins import bounded_broadcast, range_join
 from quarry.queries.common import (
     TRIP_COLUMNS,
     business_month,
+    exact_mean,
+    exact_sum,
     trips,
     trips_with_pickup_borough,
     zone_lookup,
@@ -33,8 +35,8 @@ def trip_global_totals(spark: SparkSession, folder: str) -> DataFrame:
     return trips(spark, folder).agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("passenger_count").alias("passengers"),
-        F.sum("total_amount").alias("revenue"),
-        F.avg("trip_distance").alias("avg_distance"),
+        exact_sum("total_amount").cast("double").alias("revenue"),
+        exact_mean("trip_distance").alias("avg_distance"),
         F.min("lpep_pickup_datetime").alias("min_pickup"),
         F.max("lpep_pickup_datetime").alias("max_pickup"),
     )
@@ -147,8 +149,8 @@ def trip_distance_tier_range_join(spark: SparkSession, folder: str, tiers=DISTAN
     joined = range_join(t, tier_df, "trip_distance", "lo", "hi")
     return joined.groupBy("tier").agg(
         F.count(F.lit(1)).alias("trips"),
-        F.sum("total_amount").alias("revenue"),
-        F.avg("trip_distance").alias("avg_distance"),
+        exact_sum("total_amount").cast("double").alias("revenue"),
+        exact_mean("trip_distance").alias("avg_distance"),
     )
 
 
@@ -429,21 +431,33 @@ def monthly_borough_revenue_share(spark: SparkSession, folder: str) -> DataFrame
     """Revenue per business month and pickup borough, with its share of the month."""
     t = trips_with_pickup_borough(spark, folder, "business_dt", "pulocationid", "total_amount")
     per = t.groupBy(business_month().alias("business_month"), "borough").agg(
-        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")
+        F.count(F.lit(1)).alias("trips"), exact_sum("total_amount").alias("exact_revenue")
+    )
+    month_total = F.sum("exact_revenue").over(Window.partitionBy("business_month")).cast("double")
+    revenue = F.col("exact_revenue").cast("double")
+    return per.select(
+        "business_month",
+        "borough",
+        "trips",
+        revenue.alias("revenue"),
+        F.when(month_total != 0, F.try_divide(revenue, month_total)).alias("share"),
     )
-    month_total = F.sum("revenue").over(Window.partitionBy("business_month"))
-    return per.withColumn("share", F.when(month_total != 0, F.try_divide(F.col("revenue"), month_total)))
 
 
 def rolling_7day_borough_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue per pickup borough and its sum over the trailing seven calendar days."""
     t = trips_with_pickup_borough(spark, folder, "lpep_pickup_datetime", "pulocationid", "total_amount")
     daily = t.groupBy("borough", F.to_date("lpep_pickup_datetime").alias("pickup_date")).agg(
-        F.sum("total_amount").alias("revenue")
+        exact_sum("total_amount").alias("exact_revenue")
     )
     day_number = F.unix_date("pickup_date")
     w = Window.partitionBy("borough").orderBy(day_number).rangeBetween(-6, 0)
-    return daily.withColumn("revenue_7d", F.sum("revenue").over(w))
+    return daily.select(
+        "borough",
+        "pickup_date",
+        F.col("exact_revenue").cast("double").alias("revenue"),
+        F.sum("exact_revenue").over(w).cast("double").alias("revenue_7d"),
+    )
 
 
 def hourly_demand_rank(spark: SparkSession, folder: str) -> DataFrame:
@@ -468,15 +482,15 @@ def top_dropoffs_per_pickup_zone(spark: SparkSession, folder: str, k: int = 3) -
 
 def zone_pair_route_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Trips, revenue, mean fare and mean minutes per (pickup, drop-off) zone pair, both zones known."""
-    minutes = F.timestamp_diff("MICROSECOND", F.col("lpep_pickup_datetime"), F.col("lpep_dropoff_datetime")) / F.lit(60_000_000.0)
+    micros = F.timestamp_diff("MICROSECOND", F.col("lpep_pickup_datetime"), F.col("lpep_dropoff_datetime"))
     per = (
         trips(spark, folder)
         .groupBy("pulocationid", "dolocationid")
         .agg(
             F.count(F.lit(1)).alias("trips"),
-            F.sum("total_amount").alias("revenue"),
-            F.avg("fare_amount").alias("avg_fare"),
-            F.avg(minutes).alias("avg_minutes"),
+            exact_sum("total_amount").cast("double").alias("revenue"),
+            exact_mean("fare_amount").alias("avg_fare"),
+            (F.sum(micros).cast("double") / F.count(micros) / 60_000_000.0).alias("avg_minutes"),
         )
     )
     lookup = zone_lookup(spark, folder, "locationid", "zone")
@@ -529,7 +543,8 @@ def trip_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 TRIP_GLOBAL_TOTALS_SQL = """
 SELECT CAST(COUNT(*) AS BIGINT) AS trips, CAST(SUM(passenger_count) AS BIGINT) AS passengers,
-       SUM(total_amount) AS revenue, AVG(trip_distance) AS avg_distance,
+       CAST(SUM(CAST(total_amount AS DECIMAL(28, 10))) AS DOUBLE) AS revenue,
+       CAST(SUM(CAST(trip_distance AS DECIMAL(28, 10))) AS DOUBLE) / COUNT(trip_distance) AS avg_distance,
        MIN(lpep_pickup_datetime) AS min_pickup, MAX(lpep_pickup_datetime) AS max_pickup
 FROM taxi_trips
 """
@@ -579,7 +594,8 @@ FROM b p CROSS JOIN b d LEFT JOIN c ON c.pb = p.borough AND c.db = d.borough
 
 TRIP_DISTANCE_TIER_RANGE_JOIN_SQL = """
 WITH tiers(tier, lo, hi) AS (VALUES ('short', 0.0, 2.0), ('medium', 2.0, 10.0), ('long', 10.0, 100.0))
-SELECT tier, CAST(COUNT(*) AS BIGINT) AS trips, SUM(total_amount) AS revenue, AVG(trip_distance) AS avg_distance
+SELECT tier, CAST(COUNT(*) AS BIGINT) AS trips, CAST(SUM(CAST(total_amount AS DECIMAL(28, 10))) AS DOUBLE) AS revenue,
+       CAST(SUM(CAST(trip_distance AS DECIMAL(28, 10))) AS DOUBLE) / COUNT(trip_distance) AS avg_distance
 FROM taxi_trips JOIN tiers ON trip_distance >= lo AND trip_distance < hi
 GROUP BY tier
 """
@@ -722,24 +738,26 @@ FROM taxi_trips GROUP BY 1
 MONTHLY_BOROUGH_REVENUE_SHARE_SQL = """
 WITH p AS (
   SELECT strftime(t.business_dt, '%Y-%m') AS business_month, z.borough,
-         CAST(COUNT(*) AS BIGINT) AS trips, SUM(t.total_amount) AS revenue
+         CAST(COUNT(*) AS BIGINT) AS trips, SUM(CAST(t.total_amount AS DECIMAL(28, 10))) AS exact_revenue
   FROM taxi_trips t LEFT JOIN taxi_zones z ON t.pulocationid = z.locationid
   GROUP BY 1, 2
 )
-SELECT business_month, borough, trips, revenue,
-       revenue / NULLIF(SUM(revenue) OVER (PARTITION BY business_month), 0) AS share
+SELECT business_month, borough, trips, CAST(exact_revenue AS DOUBLE) AS revenue,
+       CAST(exact_revenue AS DOUBLE)
+         / NULLIF(CAST(SUM(exact_revenue) OVER (PARTITION BY business_month) AS DOUBLE), 0) AS share
 FROM p
 """
 
 ROLLING_7DAY_BOROUGH_REVENUE_SQL = """
 WITH d AS (
-  SELECT z.borough, CAST(t.lpep_pickup_datetime AS DATE) AS pickup_date, SUM(t.total_amount) AS revenue
+  SELECT z.borough, CAST(t.lpep_pickup_datetime AS DATE) AS pickup_date,
+         SUM(CAST(t.total_amount AS DECIMAL(28, 10))) AS exact_revenue
   FROM taxi_trips t LEFT JOIN taxi_zones z ON t.pulocationid = z.locationid
   GROUP BY 1, 2
 )
-SELECT borough, pickup_date, revenue,
-       SUM(revenue) OVER (PARTITION BY borough ORDER BY pickup_date
-                          RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS revenue_7d
+SELECT borough, pickup_date, CAST(exact_revenue AS DOUBLE) AS revenue,
+       CAST(SUM(exact_revenue) OVER (PARTITION BY borough ORDER BY pickup_date
+                                     RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS DOUBLE) AS revenue_7d
 FROM d
 """
 
@@ -764,8 +782,10 @@ SELECT * FROM (
 
 ZONE_PAIR_ROUTE_SUMMARY_SQL = """
 SELECT t.pulocationid, t.dolocationid, pz.zone AS pu_zone, dz.zone AS do_zone,
-       CAST(COUNT(*) AS BIGINT) AS trips, SUM(t.total_amount) AS revenue, AVG(t.fare_amount) AS avg_fare,
-       AVG(epoch_us(t.lpep_dropoff_datetime) - epoch_us(t.lpep_pickup_datetime)) / 60000000.0 AS avg_minutes
+       CAST(COUNT(*) AS BIGINT) AS trips, CAST(SUM(CAST(t.total_amount AS DECIMAL(28, 10))) AS DOUBLE) AS revenue,
+       CAST(SUM(CAST(t.fare_amount AS DECIMAL(28, 10))) AS DOUBLE) / COUNT(t.fare_amount) AS avg_fare,
+       CAST(SUM(epoch_us(t.lpep_dropoff_datetime) - epoch_us(t.lpep_pickup_datetime)) AS DOUBLE)
+         / COUNT(epoch_us(t.lpep_dropoff_datetime) - epoch_us(t.lpep_pickup_datetime)) / 60000000.0 AS avg_minutes
 FROM taxi_trips t
 JOIN taxi_zones pz ON t.pulocationid = pz.locationid
 JOIN taxi_zones dz ON t.dolocationid = dz.locationid
