@@ -1,4 +1,5 @@
 import contextlib
+import datetime as dt
 import io
 import os
 
@@ -170,3 +171,26 @@ def test_checkpointed_step_keeps_rows_and_cuts_lineage(spark, facts):
     with contextlib.redirect_stdout(out):
         results["kept"].explain()
     assert "ExistingRDD" in out.getvalue() and "Filter" not in out.getvalue()
+
+
+def test_refresh_rewrites_only_changed_partitions(spark, scratch):
+    from quarry.plans.refresh import refresh_partitions
+
+    schema = "id INT, note STRING, d DATE"
+    source = spark.createDataFrame(
+        [(1, "a", dt.date(2017, 7, 1)), (2, None, dt.date(2017, 7, 1)), (3, "c", dt.date(2017, 7, 2)),
+         (4, "d", dt.date(2017, 7, 3)), (5, "e", dt.date(2017, 7, 3))], schema)
+    stale = spark.createDataFrame(
+        [(1, "a", dt.date(2017, 7, 1)), (2, None, dt.date(2017, 7, 1)),   # unchanged
+         (3, "old", dt.date(2017, 7, 2)),                                   # changed value
+         (4, "d", dt.date(2017, 7, 3)),                                      # missing a row
+         (9, "gone", dt.date(2017, 6, 30))], schema)                         # only in the target
+    path = os.path.join(scratch, "by_d")
+    write_parquet(stale, path, "errorifexists", partition_by="d")
+    marks = {}
+    for r in refresh_partitions(spark, source, path, "d").collect():
+        marks[r.d.day] = (r.source_rows, r.target_rows_before, r.reloaded)
+    assert marks == {1: (2, 2, False), 2: (1, 1, True), 3: (2, 1, True), 30: (0, 1, False)}
+    back = read_partitioned(spark, path, source.schema)
+    expected = source.unionByName(stale.where("id = 9"))
+    assert _rows(back) == _rows(expected)
