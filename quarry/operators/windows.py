@@ -9,9 +9,10 @@ shuffled to one task and sorted. It handles any function and frame.
 position among distinct order values (rank, dense rank, first value,
 last value over the default frame, running total with ties entering
 together). It first counts rows per (partition, order value) with a partial
-aggregate, runs the window over those counts, and joins the result back.
-A hot partition (say a third of all rows in one department) therefore costs
-one row per distinct order value instead of one task sorting all its rows.
+aggregate, range-partitions those counts in window order, numbers each
+slice locally, shifts it by the totals of earlier slices, and joins the
+result back. A hot partition (say a third of all rows in one department)
+is spread over many tasks instead of one task sorting all its rows.
 """
 
 from __future__ import annotations
@@ -110,28 +111,78 @@ def value_stats(
     partition_by: Sequence[str],
     order_column: str,
     ascending: bool = True,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Per (partition, order value): row count, rank, dense rank, first value and running sum.
+    """Per (partition, order value): rank, dense rank, first value and running sum.
 
     ``rank`` is 1 plus the rows sorting strictly before; ``dense_rank`` is 1
     plus the distinct values before; ``first_value`` is the partition's first
     order value; ``running_sum`` sums the non-NULL values of all rows sorting
     before or tied with this value.
+
+    Rows are counted per (partition, value); the counts are range-partitioned
+    in window order, so a partition with many distinct values spans several
+    tasks. Each slice is numbered locally and shifted by the totals of the
+    same partition's earlier slices, so no task ever holds a whole partition.
     """
-    counts = df.groupBy(*partition_by, order_column).agg(
-        F.count(F.lit(1)).alias("__rows"), F.sum(order_column).alias("__sum")
+    keys = list(partition_by)
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = _order(order_column, ascending)
+    value = F.col(order_column)
+    counts = (
+        df.groupBy(*keys, order_column)
+        .agg(F.count(F.lit(1)).alias("__rows"), F.sum(order_column).alias("__sum"))
+        .repartitionByRange(n_parts, *keys, order)
+        .withColumn("__slice", F.spark_partition_id())
+    )
+    slices = counts.groupBy(*keys, "__slice").agg(
+        F.sum("__rows").alias("__slice_rows"),
+        F.count(F.lit(1)).alias("__slice_values"),
+        F.sum("__sum").alias("__slice_sum"),
+    )
+    group = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    earlier = group.orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select(
+        *[F.col(k).alias(f"__g{i}") for i, k in enumerate(keys)],
+        F.col("__slice").alias("__s"),
+        F.coalesce(F.sum("__slice_rows").over(earlier), F.lit(0)).alias("__rows_before"),
+        F.coalesce(F.sum("__slice_values").over(earlier), F.lit(0)).alias("__values_before"),
+        F.sum("__slice_sum").over(earlier).alias("__sum_before"),
+    )
+    firsts = counts.groupBy(*keys).agg(
+        (
+            F.when(F.count_if(value.isNull()) > 0, F.lit(None)).otherwise(F.min(value))
+            if ascending
+            else F.max(value)
+        ).alias("__first")
     )
-    w = window_spec(partition_by, [order_column], ascending)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return counts.select(
-        *partition_by,
+    firsts = firsts.select(*[F.col(k).alias(f"__f{i}") for i, k in enumerate(keys)], "__first")
+    cond = [counts[k].eqNullSafe(offsets[f"__g{i}"]) for i, k in enumerate(keys)] + [
+        counts["__slice"] == offsets["__s"]
+    ]
+    placed = counts.join(bounded_broadcast(offsets), cond, "inner")
+    if not keys:  # one global partition: join its single first-value row on a constant
+        placed, firsts = placed.withColumn("__all", F.lit(0)), firsts.withColumn("__f_all", F.lit(0))
+    fkeys = keys or ["__all"]
+    fcond = [placed[k].eqNullSafe(firsts[f"__f{i}" if keys else "__f_all"]) for i, k in enumerate(fkeys)]
+    placed = placed.join(bounded_broadcast(firsts), fcond, "inner")
+    local = Window.partitionBy(*keys, "__slice").orderBy(order)
+    local_before = local.rowsBetween(Window.unboundedPreceding, -1)
+    local_upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local_sum = F.sum("__sum").over(local_upto)
+    running = F.when(
+        F.col("__sum_before").isNull() & local_sum.isNull(), F.lit(None)
+    ).otherwise(F.coalesce(F.col("__sum_before"), F.lit(0)) + F.coalesce(local_sum, F.lit(0)))
+    return placed.select(
+        *keys,
         order_column,
         "__rows",
-        (F.coalesce(F.sum("__rows").over(before), F.lit(0)) + 1).cast("int").alias("rank"),
-        F.row_number().over(w).alias("dense_rank"),
-        F.first(order_column).over(upto).alias("first_value"),
-        F.sum("__sum").over(upto).alias("running_sum"),
+        (F.col("__rows_before") + F.coalesce(F.sum("__rows").over(local_before), F.lit(0)) + 1)
+        .cast("int")
+        .alias("rank"),
+        (F.col("__values_before") + F.row_number().over(local)).cast("int").alias("dense_rank"),
+        F.col("__first").alias("first_value"),
+        running.alias("running_sum"),
     )
 
 

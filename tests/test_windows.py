@@ -1,5 +1,6 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quarry.operators import windows
@@ -72,3 +73,16 @@ def test_top_k_per_group_with_plain_window(spark):
     out = windows.top_k_per_group(df, ["g"], ["n"], 2, "rnk")
     assert sorted((r.g, r.d, r.rnk) for r in out.collect()) == [("p", 1, 1), ("p", 2, 1), ("q", 1, 1)]
     assert "rnk" in out.columns and out.where(F.col("rnk") > 2).count() == 0
+
+
+def test_value_windows_with_a_hot_partition_and_no_partition(spark):
+    # One department holds most rows and many distinct salaries; a global window rides along.
+    rows = [(i, "hot", (i * 37) % 500) for i in range(3000)] + [(3000, "hot", None), (3001, "cold", 5), (3002, None, 7)]
+    df = spark.createDataFrame(rows, "id INT, g STRING, v BIGINT")
+    plain_functions = {"rank": F.rank, "dense_rank": F.dense_rank, "first_value": lambda: F.first_value("v")}
+    for keys in (["g"], []):
+        w = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(F.col("v").asc_nulls_first())
+        for fn, plain_fn in plain_functions.items():
+            plain = df.withColumn("out", plain_fn().over(w))
+            grouped = windows.value_window(df, fn, "out", keys, "v")
+            assert _by_id(plain, "out") == _by_id(grouped, "out"), (keys, fn)
