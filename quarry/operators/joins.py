@@ -2,10 +2,15 @@
 
 Each side is aliased (by default to its table name) so conditions and
 projections can say ``table.column``. Join strategy is left to Catalyst and
-adaptive execution; a side is broadcast explicitly only after its row count
-has been checked against a bound (``bounded_broadcast``), so a dimension that
-grows past the bound falls back to a shuffle join instead of exhausting
-executor memory.
+adaptive execution. A lookup table read straight from storage is broadcast
+explicitly only after its row count has been checked against a bound
+(``bounded_broadcast``; the check reads at most bound + 1 rows), so a
+dimension that grows past the bound falls back to a shuffle join instead of
+exhausting executor memory. A side derived by an aggregation is left to
+adaptive execution, which measures the aggregate's materialized shuffle
+output and broadcasts it only when small; checking it up front would
+compute the aggregation twice, so ``materialized_broadcast`` first writes
+such a table once to the shared checkpoint folder and checks that copy.
 """
 
 from __future__ import annotations
@@ -17,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.errors import StepError
+from quarry.plans.workspace import checkpointed
 
 JOIN_TYPES = {
     "inner": "inner",
@@ -57,6 +63,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
 
 
+def materialized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Compute a derived table once, then broadcast it if it holds at most ``max_rows`` rows.
+
+    The table is written to the shared checkpoint folder, so the size check
+    and the join read the same stored rows and the aggregation behind it runs
+    only once. Beyond the bound the stored table joins by shuffle.
+    """
+    stored = checkpointed(df)
+    return F.broadcast(stored) if row_count_at_most(stored, max_rows) else stored
+
+
 def join_type(name: str) -> str:
     key = name.strip().lower()
     if key not in JOIN_TYPES:

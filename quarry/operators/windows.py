@@ -24,14 +24,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quarry.errors import StepError
-from quarry.operators.joins import bounded_broadcast
+from quarry.operators.joins import materialized_broadcast
 
 VALUE_FUNCTIONS = ("rank", "dense_rank", "first_value", "last_value", "running_sum")
 
-# Distinct (partition, order value) pairs broadcast when joining results back.
-VALUE_TABLE_BROADCAST_ROWS = 500_000
-
-
 def _order(col: str, ascending: bool) -> Column:
     # Ascending puts NULL first and descending puts NULL last, as in SQL defaults.
     return F.col(col).asc_nulls_first() if ascending else F.col(col).desc_nulls_last()
@@ -100,7 +96,7 @@ def framed_column(df: DataFrame, new_column: str, expression: str) -> DataFrame:
 def _null_safe_join_back(df: DataFrame, stats: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = stats.select(*[F.col(k).alias(f"__key_{i}") for i, k in enumerate(keys)],
                            *[c for c in stats.columns if c not in keys])
-    renamed = bounded_broadcast(renamed, VALUE_TABLE_BROADCAST_ROWS)
+    renamed = materialized_broadcast(renamed)
     cond = [df[k].eqNullSafe(renamed[f"__key_{i}"]) for i, k in enumerate(keys)]
     joined = df.join(renamed, on=cond, how=how)
     return joined.drop(*[f"__key_{i}" for i in range(len(keys))])
@@ -160,12 +156,12 @@ def value_stats(
     cond = [counts[k].eqNullSafe(offsets[f"__g{i}"]) for i, k in enumerate(keys)] + [
         counts["__slice"] == offsets["__s"]
     ]
-    placed = counts.join(bounded_broadcast(offsets), cond, "inner")
+    placed = counts.join(offsets, cond, "inner")
     if not keys:  # one global partition: join its single first-value row on a constant
         placed, firsts = placed.withColumn("__all", F.lit(0)), firsts.withColumn("__f_all", F.lit(0))
     fkeys = keys or ["__all"]
     fcond = [placed[k].eqNullSafe(firsts[f"__f{i}" if keys else "__f_all"]) for i, k in enumerate(fkeys)]
-    placed = placed.join(bounded_broadcast(firsts), fcond, "inner")
+    placed = placed.join(firsts, fcond, "inner")
     local = Window.partitionBy(*keys, "__slice").orderBy(order)
     local_before = local.rowsBetween(Window.unboundedPreceding, -1)
     local_upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.operators.joins import bounded_broadcast
-from quarry.plans.pipeline import checkpointed
+from quarry.plans.workspace import checkpointed
 from quarry.sinks.files import read_partitioned, write_parquet
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,3 +33,14 @@ def shared_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the shared root; nothing is created until written."""
     return f"{shared_root(spark)}/quarry/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the session's shared checkpoint folder and cut its lineage.
+
+    Use it after expensive steps of a long pipeline, so a lost executor only
+    recomputes work done after the checkpoint, or to compute a small derived
+    table once before it is inspected and reused.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import dates
 from quarry.operators import columns, summaries, windows
-from quarry.operators.joins import bounded_broadcast, range_join
+from quarry.operators.joins import range_join
 from quarry.queries.common import (
     TRIP_COLUMNS,
     business_month,
@@ -190,7 +190,7 @@ def zones_with_refund_pickups(spark: SparkSession, folder: str) -> DataFrame:
     """Zones where at least one refunded trip was picked up, each zone once."""
     refund_ids = trips(spark, folder).where(F.col("total_amount") < 0).select("pulocationid").distinct()
     z = zones(spark, folder)
-    return z.join(bounded_broadcast(refund_ids), z.locationid == refund_ids.pulocationid, "left_semi")
+    return z.join(refund_ids, z.locationid == refund_ids.pulocationid, "left_semi")
 
 
 def trips_unknown_pickup_anti(spark: SparkSession, folder: str) -> DataFrame:

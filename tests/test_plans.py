@@ -45,8 +45,8 @@ def test_per_zone_queries_aggregate_before_joining(spark, data_dir):
     assert first_join < first_agg  # the join sits above (after) the aggregate in the printed tree
 
 
-def test_salary_windows_sort_distinct_salaries_not_rows(spark, data_dir):
+def test_salary_windows_never_sort_raw_rows(spark, data_dir):
     plan = _plan(employees.salary_rank_in_department(spark, os.path.join(data_dir, "sf0.001")))
-    window_at = plan.index("Window [")
-    assert "HashAggregate(keys=[department" in plan[window_at:]
-    assert "BroadcastHashJoin" in plan
+    # The per-salary ranks are computed and stored once, then broadcast to the rows.
+    assert "Window" not in plan
+    assert "BroadcastHashJoin" in plan and "ExistingRDD" in plan
