@@ -216,9 +216,11 @@ def hourly_active_trips(spark: SparkSession, folder: str) -> DataFrame:
     drop-off hour. Instead of generating one row per trip and hour (a trip
     with a clock error can span years), each trip adds +1 at its pickup hour
     and -1 after its drop-off hour. Summing those changes per hour reduces
-    the trips to at most one row per distinct hour; a running sum over that
-    bounded set gives the count from each change point to the next, which is
-    then expanded to the hours it covers.
+    the trips to at most one row per distinct hour. The hours are
+    range-partitioned into slices; a running sum inside each slice, shifted
+    by the total change of earlier slices, gives the count from each change
+    point to the next, which is then expanded to the hours it covers. No
+    task ever holds all hours.
     """
     t = trips(spark, folder).where(
         F.col("lpep_dropoff_datetime").isNotNull()
@@ -229,13 +231,37 @@ def hourly_active_trips(spark: SparkSession, folder: str) -> DataFrame:
     changes = t.select(
         F.explode(F.array(F.struct(start.alias("h"), F.lit(1).alias("d")), F.struct(end.alias("h"), F.lit(-1).alias("d")))).alias("c")
     ).select("c.h", "c.d")
-    per_hour = changes.groupBy("h").agg(F.sum("d").alias("d"))
-    w = Window.orderBy("h")
-    levels = per_hour.select(
-        "h",
-        F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("active"),
-        F.lead("h").over(w).alias("next_h"),
-    ).where(F.col("active") > 0)
+    n_slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_hour = (
+        changes.groupBy("h")
+        .agg(F.sum("d").alias("d"))
+        .repartitionByRange(n_slices, "h")
+        .withColumn("slice", F.spark_partition_id())
+    )
+    # One row per slice of hours: the change before it and the slice's first hour.
+    ordered = Window.orderBy("slice")
+    offsets = (
+        per_hour.groupBy("slice")
+        .agg(F.sum("d").alias("slice_d"), F.min("h").alias("first_h"))
+        .select(
+            "slice",
+            F.coalesce(F.sum("slice_d").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+                "before"
+            ),
+            F.lead("first_h").over(ordered).alias("next_first_h"),
+        )
+    )
+    local = Window.partitionBy("slice").orderBy("h")
+    # The offsets hold one row per slice, at most the shuffle partition count.
+    levels = (
+        per_hour.join(F.broadcast(offsets), "slice")
+        .select(
+            "h",
+            (F.col("before") + F.sum("d").over(local.rowsBetween(Window.unboundedPreceding, 0))).alias("active"),
+            F.coalesce(F.lead("h").over(local), F.col("next_first_h")).alias("next_h"),
+        )
+        .where(F.col("active") > 0)
+    )
     return levels.select(
         F.explode(F.sequence("h", F.col("next_h") - F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR"))).alias("hour_start"),
         F.col("active").cast("bigint").alias("active_trips"),
