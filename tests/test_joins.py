@@ -90,3 +90,14 @@ def test_cross_join_keeps_its_condition(facts, lookup):
     tables = {"facts": facts, "lookup": lookup}
     assert joins.join_chain(tables, "facts", [joins.JoinSpec("lookup", "true", "cross")]).count() == 18
     assert joins.join_chain(tables, "facts", [joins.JoinSpec("lookup", "lookup.n = 'A'", "cross")]).count() == 6
+
+
+def test_materialized_broadcast_checks_the_stored_table(spark, facts):
+    counts = facts.groupBy("g").count()
+    small = joins.materialized_broadcast(counts, 10)
+    big = joins.materialized_broadcast(counts, 2)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        facts.join(small, "g").explain()
+    assert "BroadcastExchange" in out.getvalue() and "ExistingRDD" in out.getvalue()
+    assert sorted(map(repr, big.collect())) == sorted(map(repr, counts.collect()))
