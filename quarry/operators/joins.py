@@ -68,9 +68,14 @@ def materialized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS
 
     The table is written to the shared checkpoint folder, so the size check
     and the join read the same stored rows and the aggregation behind it runs
-    only once. Beyond the bound the stored table joins by shuffle.
+    only once. Beyond the bound the stored table joins by shuffle. Without a
+    shared folder the table is returned as it is and adaptive execution
+    decides at run time.
     """
-    stored = checkpointed(df)
+    try:
+        stored = checkpointed(df)
+    except RuntimeError:
+        return df
     return F.broadcast(stored) if row_count_at_most(stored, max_rows) else stored
 
 
