@@ -26,7 +26,95 @@ from quarry.llm import text_arrays as ta
 from quarry.llm.storage import stored
 
 # Distinct words whose token ids a task remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
+#: Marks that are a token of their own after an ASCII letter and before white space.
+CLOSING = np.zeros(256, dtype=bool)
+CLOSING[list(b".,;:!?")] = True
+LETTER = np.zeros(256, dtype=bool)
+LETTER[[*range(65, 91), *range(97, 123)]] = True
+
+
+class WordTokenizer:
+    """Token ids of texts, word by word: each distinct word goes through the tokenizer once."""
+
+    def __init__(self, description: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(description)
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[int, int] = {}
+        self.ids, self.start, self.count = np.zeros(0, "<u4"), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.uses = np.zeros(0, np.int64)
+
+    def _learn(self, keys: list[int], words: list[str]) -> None:
+        """Encode new words. Those of letters and a closing mark are encoded together and parted at the tokens that end a word."""
+        plain, alone = [], []
+        for i, w in enumerate(words):
+            (plain if w.isalpha() or w[:-1].isalpha() and w[-1] in ".,;:!?" else alone).append(i)
+        groups, order, ids, counts = [plain[i : i + 256] for i in range(0, len(plain), 256)], [], [], []
+        texts = [" ".join([words[i] if words[i].isalpha() else f"{words[i][:-1]} {words[i][-1]}" for i in g]) for g in groups]
+        for group, text, e in zip(groups, texts, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            found = np.array(e.ids, "<u4")
+            ends = np.flatnonzero(self.closes[found])
+            if len(ends) == text.count(" ") + 1:
+                parts = np.cumsum([1 if words[i].isalpha() else 2 for i in group])
+                order += group
+                ids.append(found)
+                counts.append(np.diff(ends[parts - 1], prepend=-1))
+            else:
+                alone += group
+        for i, e in zip(alone, self.tokenizer.encode_batch_fast([words[i] for i in alone], add_special_tokens=False), strict=True):
+            order.append(i)
+            ids.append(np.array(e.ids, "<u4"))
+            counts.append(np.array([len(e.ids)]))
+        self._add([keys[i] for i in order], np.concatenate(ids), np.concatenate(counts))
+
+    def _add(self, keys: list[int], ids: np.ndarray, count: np.ndarray) -> None:
+        self.known.update(zip(keys, range(len(self.start), len(self.start) + len(keys)), strict=True))
+        self.start = np.append(self.start, len(self.ids) + np.cumsum(count) - count)
+        self.count, self.ids = np.append(self.count, count), np.append(self.ids, ids)
+        self.uses = np.append(self.uses, np.zeros(len(keys), np.int64))
+
+    def _forget_rare(self) -> None:
+        """Keep the more used half of the words."""
+        keys, old = np.array(list(self.known), np.uint64), self.__dict__.copy()
+        kept = np.argsort(-self.uses, kind="stable")[: REMEMBERED_WORDS // 2]
+        self._forget()
+        count = old["count"][kept]
+        at = np.repeat(old["start"][kept] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        self._add(keys[kept].tolist(), old["ids"][at], count)
+
+    def encode(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all rows in one array, and where each row's begin (one more for the end)."""
+        raw = data.tobytes()
+        if b"<|" not in raw:  # special tokens tell case apart, all else does not
+            data = ta.LOWER[data]
+            raw = data.tobytes()
+        starts, ends, _ = ta.tokens(data, at, ~ta.SPACE)
+        closed = np.flatnonzero(CLOSING[data[ends - 1]] & (ends - starts > 1) & LETTER[data[ends - 2]])
+        marks = ends[closed] - 1
+        cut = ends.copy()
+        cut[closed] -= 1
+        starts, ends = np.sort(np.concatenate([starts, marks])), np.sort(np.concatenate([cut, marks + 1]))
+        (hashes,) = ta.span_hashes(data, starts, ends)
+        distinct, example, which = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.known) + len(distinct) > REMEMBERED_WORDS:
+            self._forget_rare()
+        keys = distinct.tolist()
+        new = [i for i, h in enumerate(keys) if h not in self.known]
+        if new:
+            self._learn([keys[i] for i in new], [raw[a:b].decode() for a, b in zip(starts[example[new]].tolist(), ends[example[new]].tolist(), strict=True)])
+        word = np.array([self.known[h] for h in keys], np.int64)
+        self.uses[word] += 1
+        word = word[which]
+        count = self.count[word]
+        total = np.concatenate([[0], np.cumsum(count)])
+        return self.ids[np.repeat(self.start[word] - total[:-1], count) + np.arange(total[-1])], total[np.searchsorted(starts, at)]
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -35,30 +123,26 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
     Returns ``id_col``, ``piece`` (from 0), ``start`` (tokens before it),
     ``length`` and ``ids`` (little-endian unsigned 32-bit). NULL and empty
     texts have the end token alone. The tokenizer, a file of the tokenizers
-    library, must ignore white space and never join what it separates.
+    library, must ignore case and white space, never join what white space
+    separates, and end words with tokens in ``</w>``.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
-        sent = docs.sparkSession.sparkContext.broadcast(f.read())
+        sent = docs.sparkSession.sparkContext.broadcast({"description": f.read()})
     schema = T.StructType([docs.select(id_col).schema[0], T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()), T.StructField("length", T.LongType()), T.StructField("ids", T.BinaryType())])
     arrow = to_arrow_schema(schema)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer, known = Tokenizer.from_str(sent.value), {}
+        # A Python worker keeps a broadcast value from task to task, and with it the words it has encoded.
+        tokenizer = sent.value.setdefault("tokenizer", None) or WordTokenizer(sent.value["description"])
+        sent.value["tokenizer"], end = tokenizer, np.array([end_id], "<u4").tobytes()
         for batch in ta.slices(batches, text_col):
             row, piece, start, length, ids = [], [], [], [], []
-            for i, text in enumerate(batch.column(text_col).to_pylist()):
-                words = (text or "").replace("\n", " ").split(" ")
-                new = [w for w in dict.fromkeys(words) if w not in known]
-                if len(known) + len(new) > REMEMBERED_WORDS:
-                    known, new = {}, list(dict.fromkeys(words))
-                if new:
-                    known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(new, add_special_tokens=False)), strict=True))
-                raw = b"".join([known[w] for w in words]) + np.array([end_id], "<u4").tobytes()
-                for k, at in enumerate(range(0, len(raw), 4 * capacity)):
-                    part = raw[at : at + 4 * capacity]
-                    row.append(i), piece.append(k), start.append(at // 4), length.append(len(part) // 4), ids.append(part)
+            tokens, at = tokenizer.encode(*ta.utf8(batch.column(text_col)))
+            for i in range(batch.num_rows):
+                raw = tokens[at[i] : at[i + 1]].tobytes() + end
+                for k, low in enumerate(range(0, len(raw), 4 * capacity)):
+                    part = raw[low : low + 4 * capacity]
+                    row.append(i), piece.append(k), start.append(low // 4), length.append(len(part) // 4), ids.append(part)
             columns = [batch.column(id_col).take(pa.array(row, pa.int64())), piece, start, length, ids]
             yield pa.RecordBatch.from_arrays([c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, arrow, strict=True)], schema=arrow)
 

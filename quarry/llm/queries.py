@@ -4,18 +4,30 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.decontamination import benchmark_overlap
 from quarry.llm.jaccard_join import near_duplicates
+from quarry.llm.language import fit_profiles, predicted_languages
 from quarry.llm.line_dedup import drop_shared_lines, line_counts
+from quarry.llm.nearest import nearest_neighbours
 from quarry.llm.packing import packed, tokenized_pieces
+from quarry.llm.pii import KINDS as PII_KINDS
+from quarry.llm.pii import personal_data
+from quarry.llm.secret_scan import KINDS as SECRET_KINDS
+from quarry.llm.secret_scan import secret_findings, span_list
+from quarry.llm.sharding import sharded
 from quarry.llm.storage import stored
 from quarry.llm.toxicity import fit_chain, predicted_labels
 from quarry.sources.files import read_table
 
 
+def _number(field: str, value: int | str) -> Column:
+    """How many spans in ``base`` have this value."""
+    return F.size(F.filter("base", lambda x: x[field] == value)).cast("long")
+
+
 def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the lines that ten or more documents share."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
@@ -54,3 +66,41 @@ def toxicity_labels(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     model = fit_chain(docs, read_table(spark, folder, "labels"), ["quality", "toxic"])
     return predicted_labels(docs, model).withColumn("toxic", F.col("p_toxic") >= 0.5)
+
+
+def secret_ownership(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in each document, and how many of them may be live: a single source has them."""
+    found = secret_findings(read_table(spark, folder, "documents"), repo_col="doc_id", owner_col="source")
+    counts = [_number("order", i).alias(f"n_{kind}") for i, kind in enumerate(SECRET_KINDS[:-1])]
+    n_live = F.size(F.filter("findings", lambda x: x["live"])).cast("long")
+    return found.select("doc_id", *counts, F.sha2(span_list("base"), 256).alias("base_sha256"), span_list("findings").alias("spans"), n_live.alias("n_live"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learned from three quarters of them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = predicted_languages(docs, fit_profiles(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard of each document, with at most 32 MiB of text in each shard."""
+    return sharded(read_table(spark, folder, "documents"), max_bytes=32 << 20)
+
+
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail and IP addresses, payment cards and phone numbers in each document."""
+    found = personal_data(read_table(spark, folder, "documents"))
+    counts = [_number("kind", kind).alias(f"n_{kind}") for kind in PII_KINDS]
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("findings").alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth vector."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)
