@@ -11,6 +11,7 @@ among those of the same length.
 
 from __future__ import annotations
 
+import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -26,7 +27,7 @@ from quarry.llm import text_arrays as ta
 from quarry.llm.storage import stored
 
 # Distinct words whose token ids a task remembers.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 400_000
 #: Marks that are a token of their own after an ASCII letter and before white space.
 CLOSING = np.zeros(256, dtype=bool)
 CLOSING[list(b".,;:!?")] = True
@@ -38,6 +39,7 @@ class WordTokenizer:
     """Token ids of texts, word by word: each distinct word goes through the tokenizer once."""
 
     def __init__(self, description: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(description)
