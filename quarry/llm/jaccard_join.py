@@ -4,7 +4,7 @@ Jaccard distance is a metric, so pivots can divide the work. Unrelated texts
 are all at distance one from each other, where no document separates anything;
 the first pivots are therefore single shingles. A document belongs to the
 regions of the shingles that come first in a fixed random order, and two
-linked documents miss each other there with a probability under 1e-14. Regions
+linked documents miss each other there with a probability under 1e-7. Regions
 with the same members are joined once.
 
 Within a region documents serve as pivots. Those within the link distance of a
@@ -33,13 +33,15 @@ from quarry.operators.joins import bounded_broadcast
 # Links need this share of the union, in percent.
 PERCENT = 75
 # First shingles that tell whether a document has a near copy at all, and those that name its regions.
-SKETCH, REGIONS = 64, 24
+SKETCH, REGIONS = 64, 12
 # Of SKETCH shingles, a linked document shares fewer with others with a probability under 1e-7.
 LEAST_SHARED = 28
-# Shingles that one task joins at once; larger regions are first divided over many tasks.
+# Larger regions, counted in shingles, are first measured from a common pivot, spread over many tasks.
+SMALL_REGION = 100_000
+# Shingles that one task joins at once.
 REGION_SHINGLES = 2_000_000
 # Ids and pivots up to these numbers are sent to all executors; beyond, they are joined with a shuffle.
-BROADCAST_IDS, BROADCAST_PIVOTS = 500_000, 64
+BROADCAST_IDS, BROADCAST_PIVOTS = 500_000, 256
 PIVOTS, LEAF = 8, 64
 
 
@@ -110,13 +112,26 @@ def _described(docs: DataFrame, id_col: str, text_col: str, size: int, whole: bo
     return docs.select(id_col, text_col).mapInArrow(describe, schema)
 
 
+def _root(roots: list[int], i: int) -> int:
+    while roots[i] != i:
+        roots[i] = i = roots[roots[i]]
+    return i
+
+
 def _joined_regions(rows: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) within each region of rows (region, node, shingles), each region in one task."""
+    """Links (a, b) within each region of rows (region, node, shingles), each region in one task.
+
+    Each node is linked to the smallest that it is connected with in the region.
+    """
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links() -> pa.RecordBatch:
-            found = region_links([np.frombuffer(s, np.uint64) for s in sets], percent)
-            return pa.RecordBatch.from_arrays([pa.array([nodes[i] for i, _ in found], pa.int64()), pa.array([nodes[j] for _, j in found], pa.int64())], ["a", "b"])
+            roots = list(range(len(nodes)))
+            for i, j in region_links([np.frombuffer(s, np.uint64) for s in sets], percent):
+                i, j = sorted((_root(roots, i), _root(roots, j)))
+                roots[j] = i
+            found = [(nodes[i], nodes[_root(roots, i)]) for i in range(len(nodes)) if roots[i] != i]
+            return pa.RecordBatch.from_arrays([pa.array([a for a, _ in found], pa.int64()), pa.array([b for _, b in found], pa.int64())], ["a", "b"])
 
         region, nodes, sets = None, [], []
         for batch in batches:
@@ -134,10 +149,11 @@ def _joined_regions(rows: DataFrame, percent: int) -> DataFrame:
 
 
 def _from_pivots(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Distance of each row (region, node, n) of large regions from the region's smallest node, the pivot."""
+    """Distance of each row (region, node, n) from the region's smallest node, the pivot; a pair is measured once."""
     pivots = rows.groupBy("region").agg(F.min("node").alias("pivot"))
-    pivots = pivots.join(sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("base")), "pivot")
-    pairs = rows.join(bounded_broadcast(pivots, BROADCAST_PIVOTS), "region").where("node <> pivot").join(sets, "node")
+    placed = rows.join(pivots, "region").where("node <> pivot")
+    base = sets.withColumnRenamed("node", "pivot").withColumnRenamed("shingles", "base").join(pivots.select("pivot").distinct(), "pivot")
+    pairs = placed.select("node", "pivot").distinct().join(sets, "node").join(bounded_broadcast(base, BROADCAST_PIVOTS), "pivot")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,41 +164,38 @@ def _from_pivots(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 union = len(s) + len(p) - common
                 far.append(1 - common / union)
                 linked.append(100 * common >= percent * union)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("region", "node", "n", "pivot")), pa.array(far, pa.float64()), pa.array(linked, pa.bool_())], ["region", "node", "n", "pivot", "far", "linked"])
+            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("pivot"), pa.array(far, pa.float64()), pa.array(linked, pa.bool_())], ["node", "pivot", "far", "linked"])
+
+    measured = stored(pairs.select("node", "pivot", "shingles", "base").mapInArrow(measure, "node long, pivot long, far double, linked boolean"), "pivot-distances")
+    return placed.join(measured, ["node", "pivot"])
 
-    return pairs.select("region", "node", "n", "pivot", "shingles", "base").mapInArrow(measure, "region long, node long, n long, pivot long, far double, linked boolean")
+
+def _weighed(rows: DataFrame) -> DataFrame:
+    """The rows (region, node, n) with their region's weight in shingles, stored."""
+    return stored(rows.join(rows.groupBy("region").agg(F.sum("n").alias("weight")), "region"), "regions")
 
 
 def _links(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links that connect the members (region, node, n) of every region, large regions divided first."""
-    weights = regions.groupBy("region").agg(F.sum("n").alias("weight"))
-    sized = stored(regions.join(weights, "region"), "regions")
-    small, large = sized.where(F.col("weight") <= REGION_SHINGLES), sized.where(F.col("weight") > REGION_SHINGLES)
-    found = [_joined_regions(small.join(sets, "node"), percent)]
-    total = large.agg(F.sum("n")).first()[0]
-    while total:
-        measured = stored(_from_pivots(large.select("region", "node", "n"), sets, percent), "pivot-distances")
-        found.append(measured.where("linked").select(F.col("pivot").alias("a"), F.col("node").alias("b")))
-        border = measured.where("not linked").groupBy("region").agg(F.min("far").alias("border"))
-        rest = measured.join(border, "region").where(~F.col("linked") | (F.col("far") >= F.col("border") - (1 - percent / 100 + 1e-9)))
-        weights = rest.groupBy("region").agg(F.sum("n").alias("weight"))
-        rest = stored(rest.select("region", "node", "n").join(weights, "region"), "regions")
-        left = rest.where(F.col("weight") > REGION_SHINGLES).agg(F.sum("n")).first()[0] or 0
-        if left > total / 2:
+    """Links that connect the members (region, node, n) of every region whose links do."""
+    radius = 1 - percent / 100 + 1e-9
+    rest, found, before = _weighed(regions), None, None
+    while True:
+        small, large = rest.where(F.col("weight") <= SMALL_REGION), rest.where(F.col("weight") > SMALL_REGION)
+        total = large.agg(F.sum("n")).first()[0] or 0
+        if before is not None and total > before / 2:
             # Pivots divide these no further: every two blocks of a region meet in a region of their own.
-            blocks = F.ceil(2 * F.col("weight") / REGION_SHINGLES).cast("int")
-            block = F.pmod(F.xxhash64("node"), blocks).cast("int")
-            other = F.explode(F.sequence(F.lit(0), blocks - 1))
-            rest = rest.select("region", "node", "n", block.alias("block"), other.alias("other"))
-            rest = rest.select(F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other")).alias("region"), "node", "n")
-            found.append(_joined_regions(rest.join(sets, "node"), percent))
-            break
-        found.append(_joined_regions(rest.where(F.col("weight") <= REGION_SHINGLES).join(sets, "node"), percent))
-        large, total = rest.where(F.col("weight") > REGION_SHINGLES), left
-    out = found[0]
-    for more in found[1:]:
-        out = out.union(more)
-    return out
+            blocks = F.when(F.col("weight") <= REGION_SHINGLES, 1).otherwise(F.ceil(2 * F.col("weight") / REGION_SHINGLES)).cast("int")
+            rest = rest.select("region", "node", "n", F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+            small, total = rest.select(F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other")).alias("region"), "node", "n"), 0
+        links = _joined_regions(small.join(sets, "node"), percent)
+        found = links if found is None else found.union(links)
+        if not total:
+            return found
+        measured = stored(_from_pivots(large.select("region", "node", "n"), sets, percent), "pivot-regions")
+        found = found.union(measured.where("linked").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct())
+        border = measured.where("not linked").groupBy("region").agg(F.min("far").alias("border"))
+        near = measured.join(border, "region").where(~F.col("linked") | (F.col("far") >= F.col("border") - radius))
+        rest, before = _weighed(near.select("region", "node", "n")), total
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -16,9 +16,9 @@ import pyarrow as pa
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 # Bytes hashed at a time; a longer span is hashed in one piece.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 # Text bytes handled at a time within an Arrow batch; a longer text is handled alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 #: ASCII letters in lower case, other bytes unchanged.
 LOWER = np.arange(256, dtype=np.uint8)
