@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.errors import StepError
-from quarry.plans.workspace import checkpointed
+from quarry.plans.workspace import checkpointed, shared_root
 
 JOIN_TYPES = {
     "inner": "inner",
@@ -73,9 +73,10 @@ def materialized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS
     decides at run time.
     """
     try:
-        stored = checkpointed(df)
+        shared_root(df.sparkSession)
     except RuntimeError:
         return df
+    stored = checkpointed(df)
     return F.broadcast(stored) if row_count_at_most(stored, max_rows) else stored
 
 

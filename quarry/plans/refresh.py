@@ -51,7 +51,9 @@ def refresh_partitions(
     try:
         target = read_partitioned(spark, target_path, schema)
         target_fp = partition_fingerprints(target, partition_col, "target")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         target_fp = spark.createDataFrame(
             [], f"{partition_col} {source.schema[partition_col].dataType.simpleString()}, "
             "target_rows BIGINT, target_fingerprint DECIMAL(38,0)"

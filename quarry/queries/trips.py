@@ -355,8 +355,10 @@ def _round_half_up(x, places: int):
 
     Fixing the value first removes binary floating-point noise, so a
     quotient such as 2.375 that is computed as 2.37499999... still rounds up.
+    Values too large for that are rounded as they are.
     """
-    return F.round(x.cast("decimal(38,10)"), places).cast("double")
+    fixed = F.round(x.try_cast("decimal(38,10)"), places).cast("double")
+    return F.coalesce(fixed, F.round(x, places))
 
 
 def trip_fare_math(spark: SparkSession, folder: str) -> DataFrame:
