@@ -107,3 +107,12 @@ def test_quality_rules_count_each_broken_rule(spark, folder):
         ("2017-07", "late_delivery"): 2,
         ("2017-07", "repeated_row"): 1,
     }
+
+
+def test_event_field_needs_valid_json_and_an_integer(spark, scratch):
+    from quarry.queries.events import event_props_json
+
+    texts = ['{"k":5}', '{"k":"5"}', '{"k":5} junk', '{"k":5.5}', '{"k":3000000000}', '{"j":1}', "{", None, '{"k":null}']  # broken on purpose
+    spark.createDataFrame([(i, "x", t) for i, t in enumerate(texts)], "event_id LONG, event_type STRING, props STRING").write.parquet(f"{scratch}/events.parquet")
+    found = {r.event_id: r.k for r in event_props_json(spark, scratch).collect()}
+    assert found == {0: 5} | dict.fromkeys(range(1, 9))
