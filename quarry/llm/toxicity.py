@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -72,11 +72,23 @@ def _probability(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def fit_chain(docs: DataFrame, labels: DataFrame, names: Sequence[str], max_labelled: int = 8000, features_each: int = 512, id_col: str = "doc_id", text_col: str = "text") -> dict:
+def _evidence(positive: Column, expected: Column, n: Column) -> Column:
+    """Log-likelihood ratio of a feature whose ``n`` documents have the label ``positive`` times; sound for rare words too."""
+
+    def part(found: Column, wanted: Column) -> Column:
+        return F.when(found > 0, found * F.log(found / wanted)).otherwise(0)
+
+    return 2 * (part(positive, expected) + part(n - positive, n - expected))
+
+
+def fit_chain(docs: DataFrame, labels: DataFrame, names: Sequence[str], max_labelled: int = 8000, features_each: int = 512, least_evidence: float = 13, id_col: str = "doc_id", text_col: str = "text") -> dict:
     """Train a chain for the 0/1 columns ``names`` of ``labels``, in that order.
 
     At most about ``max_labelled`` labelled documents, chosen by a hash of the
-    id, are used; rows with a NULL label are not. Without any labelled document
+    id, are used; rows with a NULL label are not. A model sees the
+    ``features_each`` words and beginnings with most evidence for or against its
+    label, if they have more than ``least_evidence``: chance words would hide the
+    telling ones where few documents are labelled. Without any labelled document
     every probability is one half.
     """
     usable = labels.select(id_col, *names).dropna().dropDuplicates([id_col])
@@ -96,13 +108,13 @@ def fit_chain(docs: DataFrame, labels: DataFrame, names: Sequence[str], max_labe
             sums = [np.bincount(at, batch.column(c).to_numpy()[rows[new]], len(keys)) for c in wanted]
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.bincount(at, minlength=len(keys)).astype(float)), *map(pa.array, sums)], ["feature", "n", *wanted])
 
-    counts = stored(sample.mapInArrow(count, ", ".join(["feature long", "n double", *(f"{c} double" for c in wanted)])).groupBy("feature").agg(*(F.sum(c).alias(c) for c in ["n", *wanted])).where("n >= 5"), "label-features")
+    counts = stored(sample.mapInArrow(count, ", ".join(["feature long", "n double", *(f"{c} double" for c in wanted)])).groupBy("feature").agg(*(F.sum(c).alias(c) for c in ["n", *wanted])).where("n >= 3"), "label-features")
     totals = sample.agg(F.count("*"), *(F.sum(c) for c in wanted)).first()
     features: set[int] = set()
     for c, positive in zip(wanted, totals[1:], strict=True):
         expected = F.col("n") * (positive or 0) / max(1, totals[0])
-        surprise = (F.col(c) - expected) ** 2 / (expected + 1)
-        features |= {r.feature for r in counts.orderBy(surprise.desc(), "feature").limit(features_each).collect()}
+        ranked = counts.select("feature", _evidence(F.col(c), expected, F.col("n")).alias("evidence")).where(F.col("evidence") > least_evidence)
+        features |= {r.feature for r in ranked.orderBy(F.desc("evidence"), "feature").limit(features_each).collect()}
     known = np.sort(np.array(list(features), np.int64).view(np.uint64))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
