@@ -41,8 +41,34 @@ def current_timestamp() -> Column:
     return F.current_timestamp()
 
 
+def _digits(value: Column, size: int) -> Column:
+    return F.lpad(value.cast("string"), size, "0")
+
+
+# Pattern letters that a time's own parts can spell.
+PARTS = {
+    "yyyy": lambda c: _digits(F.year(c), 4),
+    "MM": lambda c: _digits(F.month(c), 2),
+    "dd": lambda c: _digits(F.day(c), 2),
+    "HH": lambda c: _digits(F.hour(c), 2),
+    "hh": lambda c: _digits((F.hour(c) + 11) % 12 + 1, 2),
+    "mm": lambda c: _digits(F.minute(c), 2),
+    "ss": lambda c: _digits(F.second(c), 2),
+    "a": lambda c: F.when(F.hour(c) < 12, "AM").otherwise("PM"),
+}
+
+
 def date_format(col, fmt: str) -> Column:
-    return F.date_format(_c(col), fmt)
+    """Time as text. Patterns made of ``PARTS`` keep zone-free times as they are.
+
+    Spark's own formatter first places a zone-free time in the session's zone,
+    which moves times that a daylight-saving change skips. It is used only for
+    other patterns.
+    """
+    found = [m.groups() for m in re.finditer(r"'([^']+)'|(([A-Za-z])\3*)|([^A-Za-z']+)", fmt)]
+    if "''" in fmt or any(letters and letters not in PARTS for _, letters, _, _ in found):
+        return F.date_format(_c(col), fmt)
+    return F.concat(*(PARTS[letters](_c(col)) if letters else F.lit(quoted or plain) for quoted, letters, _, plain in found))
 
 
 def to_date(col, fmt: str, strict: bool = False) -> Column:
@@ -132,7 +158,7 @@ def normalize_timestamp_text(
     col, formats: Sequence[str] = TRIP_TEXT_FORMATS, out_format: str = COMPACT_FORMAT
 ) -> Column:
     """Rewrite time text given in any of ``formats`` as ``out_format``; NULL if none fits."""
-    return F.date_format(parse_timestamp_any(col, formats), out_format)
+    return date_format(parse_timestamp_any(col, formats), out_format)
 
 
 OPERATIONS = {

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from quarry.errors import StepError
 from quarry.operators.joins import materialized_broadcast
+from quarry.plans.workspace import checkpointed
 
 VALUE_FUNCTIONS = ("rank", "dense_rank", "first_value", "last_value", "running_sum")
 
@@ -125,7 +126,8 @@ def value_stats(
     n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = _order(order_column, ascending)
     value = F.col(order_column)
-    counts = (
+    # Stored, as two branches below read the slice numbers and must see the same ones.
+    counts = checkpointed(
         df.groupBy(*keys, order_column)
         .agg(F.count(F.lit(1)).alias("__rows"), F.sum(order_column).alias("__sum"))
         .repartitionByRange(n_parts, *keys, order)

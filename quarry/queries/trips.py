@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from quarry.functions import dates
 from quarry.operators import columns, summaries, windows
 from quarry.operators.joins import range_join
+from quarry.plans.workspace import checkpointed
 from quarry.queries.common import (
     TRIP_COLUMNS,
     business_month,
@@ -232,7 +233,8 @@ def hourly_active_trips(spark: SparkSession, folder: str) -> DataFrame:
         F.explode(F.array(F.struct(start.alias("h"), F.lit(1).alias("d")), F.struct(end.alias("h"), F.lit(-1).alias("d")))).alias("c")
     ).select("c.h", "c.d")
     n_slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    per_hour = (
+    # Stored, as two branches below read the slice numbers and must see the same ones.
+    per_hour = checkpointed(
         changes.groupBy("h")
         .agg(F.sum("d").alias("d"))
         .repartitionByRange(n_slices, "h")

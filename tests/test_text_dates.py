@@ -108,3 +108,18 @@ def test_datetime_steps_run_in_order_and_reject_unknown(spark):
     assert (out.w, out.y) == (dt.date(2017, 6, 17), 2017)
     with pytest.raises(StepError):
         dates.datetime_steps(df, [{"operation": "tomorrow", "output": "x"}])
+
+
+def test_zone_free_times_keep_an_hour_that_the_session_zone_skips(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("SELECT TIMESTAMP_NTZ '2017-03-12 02:30:05' AS t, '03/12/2017 02:30:05 AM' AS s")
+        row = df.select(
+            dates.date_format("t", dates.COMPACT_FORMAT),
+            dates.date_format("t", "yyyy-MM-dd'T'hh:mm:ss a"),
+            dates.normalize_timestamp_text("s"),
+            dates.date_format(F.lit(None).cast("timestamp_ntz"), "yyyy"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert tuple(row) == ("20170312:02:30:05", "2017-03-12T02:30:05 AM", "20170312:02:30:05", None)

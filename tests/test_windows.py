@@ -4,6 +4,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quarry.operators import windows
+from quarry.operators.summaries import grouped_median
 
 
 def _by_id(df, col):
@@ -86,3 +87,17 @@ def test_value_windows_with_a_hot_partition_and_no_partition(spark):
             plain = df.withColumn("out", plain_fn().over(w))
             grouped = windows.value_window(df, fn, "out", keys, "v")
             assert _by_id(plain, "out") == _by_id(grouped, "out"), (keys, fn)
+
+
+def test_value_windows_and_medians_do_not_need_shuffle_reuse(spark):
+    df = spark.range(50_000).select((F.col("id") % 2).alias("g"), F.pmod(F.xxhash64("id"), F.lit(1_000_003)).alias("v"))
+    plain = df.withColumn("want", F.rank().over(Window.partitionBy("g").orderBy("v")))
+    medians = {r.g: r.m for r in df.groupBy("g").agg(F.median("v").alias("m")).collect()}
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        try:
+            ranked = windows.value_window(plain, "rank", "rank", ["g"], "v")
+            assert ranked.where("rank <> want OR rank IS NULL").count() == 0
+            assert {r.g: r.median for r in grouped_median(df, ["g"], "v").collect()} == medians
+        finally:
+            spark.conf.unset("spark.sql.exchange.reuse")
