@@ -33,9 +33,9 @@ from quarry.operators.joins import bounded_broadcast
 # Links need this share of the union, in percent.
 PERCENT = 75
 # First shingles that tell whether a document has a near copy at all, and those that name its regions.
-SKETCH, REGIONS = 64, 12
+SKETCH, REGIONS = 32, 12
 # Of SKETCH shingles, a linked document shares fewer with others with a probability under 1e-7.
-LEAST_SHARED = 28
+LEAST_SHARED = 10
 # Larger regions, counted in shingles, are first measured from a common pivot, spread over many tasks.
 SMALL_REGION = 100_000
 # Shingles that one task joins at once.
