@@ -166,17 +166,23 @@ def range_join(
     buckets: each range is listed under every bucket it overlaps, each value
     under its own bucket, and the shuffle join on the bucket is followed by
     the exact range test, so no pair of rows is compared unless their buckets
-    meet. ``bucket_width`` defaults to the mean range width.
+    meet. ``bucket_width`` defaults to the mean range width. Ranges with an
+    infinite end have no last bucket; they are compared with each row, most of
+    which they hold anyway. A NULL end matches nothing.
     """
     cond = (F.col(value) >= F.col(lo)) & (F.col(value) < F.col(hi))
     if row_count_at_most(ranges, max_broadcast_rows):
         return df.join(F.broadcast(ranges), cond, "inner")
+    infinity = F.lit(float("inf"))
+    closed = (F.abs(F.col(lo)) < infinity) & (F.abs(F.col(hi)) < infinity)
+    bounded, endless = ranges.where(closed), ranges.where(~closed)
     if bucket_width is None:
-        bucket_width = ranges.agg(F.avg(F.col(hi) - F.col(lo))).first()[0] or 1.0
+        bucket_width = bounded.agg(F.avg(F.col(hi) - F.col(lo))).first()[0] or 1.0
     width = F.lit(float(bucket_width))
-    spread = ranges.withColumn(
+    spread = bounded.withColumn(
         "__bucket",
         F.explode(F.sequence(F.floor(F.col(lo) / width), F.floor(F.col(hi) / width))),
     )
     keyed = df.withColumn("__bucket", F.floor(F.col(value) / width))
-    return keyed.join(spread, "__bucket", "inner").where(cond).drop("__bucket")
+    matched = keyed.join(spread, "__bucket", "inner").where(cond).drop("__bucket")
+    return matched.union(df.join(endless, cond, "inner"))

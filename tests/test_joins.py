@@ -101,3 +101,23 @@ def test_materialized_broadcast_checks_the_stored_table(spark, facts):
         facts.join(small, "g").explain()
     assert "BroadcastExchange" in out.getvalue() and "ExistingRDD" in out.getvalue()
     assert sorted(map(repr, big.collect())) == sorted(map(repr, counts.collect()))
+
+
+@pytest.mark.parametrize("width", [None, 2.5])
+def test_range_join_takes_open_ended_ranges_on_both_paths(spark, width):
+    inf = float("inf")
+    ranges = spark.createDataFrame(
+        [("below", -inf, 2.0), ("low", 0.0, 3.0), ("mid", 3.0, 9.0), ("above", 8.0, inf), ("all", -inf, inf), ("none", None, 5.0)],
+        "name string, lo double, hi double",
+    )
+    values = spark.createDataFrame([(float(x),) for x in range(-5, 30)] + [(None,)], "x double")
+    expected = sorted(
+        (float(x), name)
+        for x in range(-5, 30)
+        for name, lo, hi in [("below", -inf, 2), ("low", 0, 3), ("mid", 3, 9), ("above", 8, inf), ("all", -inf, inf)]
+        if lo <= x < hi
+    )
+    for bound in (100, 2):
+        joined = joins.range_join(values, ranges, "x", "lo", "hi", bucket_width=width, max_broadcast_rows=bound)
+        assert joined.columns == ["x", "name", "lo", "hi"]
+        assert sorted((r.x, r.name) for r in joined.select("x", "name").collect()) == expected
