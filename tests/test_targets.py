@@ -50,3 +50,13 @@ def test_integers_are_truncated_and_strict(spark):
     texts = ["1.99999999999", "-0.9", " 7 ", "12\n", "+5", "3000000000", "1e3", None]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i INT, t STRING").select("i", parse_int(F.col("t")).alias("n")).orderBy("i").collect()
     assert [r.n for r in rows] == [1, 0, 7, None, 5, None, None, None]
+
+
+def test_declared_schema_keeps_partition_text(spark, scratch):
+    source, path = os.path.join(scratch, "departments"), os.path.join(scratch, "kept")
+    rows = [("007", 1), ("12", 2), (None, 3)]
+    spark.createDataFrame(rows, "department STRING, id LONG").write.partitionBy("department").parquet(source)
+    document = job(source, connection="files", path=path)
+    document["inputs"][0]["schema"] = "department STRING, id LONG"
+    run_job(spark, document).collect()
+    assert sorted(map(tuple, spark.read.parquet(path).collect()), key=lambda r: r[1]) == rows
