@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -34,7 +34,7 @@ from quarry.operators.joins import bounded_broadcast
 PERCENT = 75
 # First shingles that tell whether a document has a near copy at all, and those that name its regions.
 SKETCH, REGIONS = 32, 12
-# Of SKETCH shingles, a linked document shares fewer with others with a probability under 1e-7.
+# Of SKETCH shingles, a linked document with more than those shares fewer with others with a probability under 1e-7.
 LEAST_SHARED = 10
 # Larger regions, counted in shingles, are first measured from a common pivot, spread over many tasks.
 SMALL_REGION = 100_000
@@ -198,6 +198,17 @@ def _links(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         rest, before = _weighed(near.select("region", "node", "n")), total
 
 
+def _least_shared(n: Column, percent: int) -> Column:
+    """How many of its first shingles a linked document with ``n`` shingles shares with others.
+
+    Up to SKETCH shingles the bound is certain. The other document may have all
+    of them and up to ``100 n / percent`` in total, of which those beyond SKETCH
+    are out of sight.
+    """
+    hidden = F.floor(100 * n / percent) - SKETCH
+    return F.when(n > SKETCH, LEAST_SHARED).otherwise(F.least(F.ceil(n * percent / 100), n - hidden))
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For each document row its number of distinct shingles and its group: ``id_col``, ``n_shingles``, ``component_id``.
 
@@ -212,9 +223,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int
     keys = distinct.select("node", "id", "n", F.posexplode("shingles").alias("place", "key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("m")).where("m > 1").select("key")
     common = keys.join(shared, "key", "left_semi")
-    least = F.when(F.col("n") > SKETCH, LEAST_SHARED).otherwise(F.ceil(F.col("n") * percent / 100))
     likely = common.groupBy("node", "id", "n").agg(F.count("*").alias("m"), F.collect_list(F.when(F.col("place") < REGIONS, F.col("key"))).alias("keys"))
-    likely = stored(likely.where(F.col("m") >= least).drop("m"), "near-copies")
+    likely = stored(likely.where(F.col("m") >= _least_shared(F.col("n"), percent)).drop("m"), "near-copies")
     members = likely.select("node", "n", F.explode("keys").alias("region"))
     same = members.groupBy("region").agg(F.count("*").alias("m"), F.sum(F.xxhash64("node") % (1 << 40)).alias("who"), F.bit_xor(F.xxhash64("node")).alias("names"))
     regions = same.where("m > 1").groupBy("m", "who", "names").agg(F.min("region").alias("region")).select("region")
