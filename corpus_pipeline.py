@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.decontamination import remove_benchmark_passages
-from quarry.llm.jaccard_join import near_duplicates
+from quarry.llm.jaccard_join import BROADCAST_IDS, near_duplicates
 from quarry.llm.line_dedup import drop_shared_lines, line_counts
 from quarry.llm.packing import packed, tokenized_pieces
 from quarry.llm.storage import stored
 from quarry.llm.toxicity import fit_chain, without_label
+from quarry.operators.joins import bounded_broadcast
 from quarry.sources.files import read_table
 
 
@@ -34,22 +35,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return without_label(docs, fit_chain(raw, read_table(spark, sf_dir, "labels"), ["quality", "toxic"]), "toxic")
 
 
+def _further_copies(docs: DataFrame) -> DataFrame:
+    """Ids of the documents in each group of near copies but the smallest."""
+    return near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
+
+
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more of them share.
+    """Documents without the lines that ten or more of them share, where near copies count as one.
 
-    A document made up of such lines for the most part is a copy of others. It
-    stays whole, so that the next stage can keep one of each group.
+    Lines that only copies share stay, so that the next stage can keep one of each group.
     """
-    counts, whole = stored(line_counts(docs), "line-counts"), "_".join(["whole", *docs.columns])
-    kept = drop_shared_lines(docs.withColumn(whole, F.col("text")), counts, min_docs=10)
-    is_copy = 2 * F.col("n_dropped") > F.col("n_lines")
-    return _measured(docs, kept.withColumn("text", F.when(is_copy, F.col(f"`{whole}`")).otherwise(F.col("text"))))
+    copies = bounded_broadcast(stored(_further_copies(docs), "further-copies"), BROADCAST_IDS)
+    again = line_counts(docs.join(copies, "doc_id", "left_semi")).withColumn("n_docs", -F.col("n_docs"))
+    counts = line_counts(docs).unionByName(again).groupBy("key").agg(F.sum("n_docs").alias("n_docs"))
+    return _measured(docs, drop_shared_lines(docs, stored(counts, "line-counts"), min_docs=10))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each group of near copies."""
-    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    return docs.join(_further_copies(docs), "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
