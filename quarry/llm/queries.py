@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +13,19 @@ from quarry.llm.decontamination import benchmark_overlap
 from quarry.llm.jaccard_join import near_duplicates
 from quarry.llm.language import fit_profiles, predicted_languages
 from quarry.llm.line_dedup import drop_shared_lines, line_counts
+from quarry.llm.merkle import folded, manifest, proof_digest, row_digest
 from quarry.llm.nearest import nearest_neighbours
 from quarry.llm.packing import packed, tokenized_pieces
+from quarry.llm.part_codes import part_codes
 from quarry.llm.pii import KINDS as PII_KINDS
 from quarry.llm.pii import personal_data
 from quarry.llm.secret_scan import KINDS as SECRET_KINDS
 from quarry.llm.secret_scan import secret_findings, span_list
+from quarry.llm.segment_search import greatest_products
 from quarry.llm.sharding import sharded
 from quarry.llm.storage import stored
 from quarry.llm.toxicity import fit_chain, predicted_labels
+from quarry.operators.joins import materialized_broadcast
 from quarry.sources.files import read_table
 
 
@@ -104,3 +110,35 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors found for every hundredth vector."""
     vectors = read_table(spark, folder, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def greatest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the greatest inner products for every fiftieth vector, exactly."""
+    vectors = read_table(spark, folder, "embeddings")
+    return greatest_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector in sixteen bytes, what that loses, and what all vectors with its label lose together."""
+    coded, books = part_codes(read_table(spark, folder, "embeddings").select("vec_id", "label", "embedding"))
+    entries = hashlib.sha256(",".join(str(x) for book in books for x in book.ravel().tolist()).encode()).hexdigest()
+    error = F.aggregate("errors", F.lit(0).cast("long"), lambda total, x: total + x)
+    rows = stored(coded.select("vec_id", "label", F.lower(F.hex("code")).alias("code"), error.alias("error")), "vector-codes")
+    totals = materialized_broadcast(rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")))
+    joined = rows.join(totals, F.col("label").eqNullSafe(F.col("of")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(entries).alias("codebooks_sha256"))
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's proof in a manifest grouped by language, tried on texts of which a third lost their capitals.
+
+    A document is verified if the changed one, or the unchanged where there is no
+    change, still leads to the root of the manifest.
+    """
+    docs = read_table(spark, folder, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, row_digest(*fields, lower))
+    leaves = docs.select("doc_id", "lang", row_digest(*fields, "text").alias("leaf"), tampered.alias("tampered"))
+    found = manifest(leaves, "lang", "doc_id").withColumn("folded_root", folded(F.coalesce("tampered", "leaf"), "path"))
+    return found.select("doc_id", "leaf", "subroot", "root", proof_digest("path").alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
