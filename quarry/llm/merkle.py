@@ -132,8 +132,8 @@ def manifest(rows: DataFrame, group_col: str, order_col: str, digest_col: str =
         tops = tops.union(nodes.where(F.col("size") <= fanout**level).select("tree", "digest"))
     subroots = stored(tops.select(F.lit(0).alias("tree"), F.col("tree").alias("low"), (F.col("tree") + 1).alias("high"), "digest", F.lit(count).alias("size")), "subroots")
     upper = _grown(subroots, count, fanout)
-    root = (upper[-1] if upper else subroots).select(F.col("digest").alias("root"))
-    above = _proven(subroots, upper, fanout).crossJoin(F.broadcast(root))
-    above = stored(above.select(F.col("low").alias("of"), F.col("digest").alias("subroot"), "root", F.col("path").alias("upper_path")), "group-proofs")
+    root = (upper[-1] if upper else subroots).select("digest").first()
+    above = _proven(subroots, upper, fanout)
+    above = stored(above.select(F.col("low").alias("of"), F.col("digest").alias("subroot"), F.lit(root and root[0]).cast("string").alias("root"), F.col("path").alias("upper_path")), "group-proofs")
     found = _proven(leaves, levels, fanout).join(bounded_broadcast(above), F.col("tree") == F.col("of"))
     return found.select("row.*", "subroot", "root", F.concat("path", "upper_path").alias("path"))
