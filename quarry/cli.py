@@ -21,6 +21,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="quarry", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="path of a JSON job document")
     parser.add_argument("--validate-only", action="store_true", help="check the document and exit")
+    parser.add_argument("--run", help="id of this run in the document's ledger; repeat it to finish a run that stopped")
     args = parser.parse_args(argv)
     with open(args.job, encoding="utf-8") as fh:
         doc = json.load(fh, object_pairs_hook=_reject_duplicate_keys)
@@ -31,7 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName("quarry-job").getOrCreate()
-    for row in run_job(spark, doc).collect():
+    for row in run_job(spark, doc, args.run).collect():
         print(f"{row.output_name}: {row.rows_written} rows written")
     return 0
 

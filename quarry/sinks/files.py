@@ -70,16 +70,16 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
     return df.select(*schema.fieldNames())
 
 
-def write_csv_shards(df: DataFrame, path: str, shards: int, mode: str | None = "errorifexists") -> None:
-    """Write ``shards`` similarly sized header-bearing CSV files.
+def write_csv_shards(df: DataFrame, path: str, shards: int | None, mode: str | None = "errorifexists") -> None:
+    """Write ``shards`` similarly sized header-bearing CSV files, or one for each task if no number is given.
 
     Round-robin repartitioning spreads rows evenly regardless of key skew;
     Spark sorts rows before the round-robin so a retried task produces the
     same split. NULL is written as an empty unquoted field.
     """
-    if shards < 1:
+    if shards is not None and shards < 1:
         raise StepError(path, "shards", "shard count must be positive")
-    (df.repartition(shards).write.mode(save_mode(mode, path)).options(**CSV_OPTIONS).csv(path))
+    ((df if shards is None else df.repartition(shards)).write.mode(save_mode(mode, path)).options(**CSV_OPTIONS).csv(path))
 
 
 def file_row_counts(spark: SparkSession, path: str, schema: StructType, multiline: bool = False) -> DataFrame:
