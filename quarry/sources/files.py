@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from quarry.errors import StepError
 
 
 def table_path(folder: str, name: str) -> str:
@@ -46,7 +52,7 @@ _QUOTED_EMPTY = "\u0000"
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: StructType | str,
     multiline: bool = True,
     header: bool = True,
@@ -71,3 +77,37 @@ def read_csv(
         if isinstance(f.dataType, StringType)
     }
     return df.withColumns(restored)
+
+
+def header_lines(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files of a CSV folder by their first line; empty files are left out.
+
+    The lines of a file's first block are numbered where they are read, so one
+    scan finds all headers.
+    """
+    text = spark.read.text(path).select("value", F.monotonically_increasing_id().alias("place"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    first = text.where("start = 0").groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    return {r.header: [unquote(f) for f in sorted(r.files)] for r in first.groupBy("header").agg(F.collect_list("file").alias("files")).collect()}
+
+
+def read_csv_layouts(spark: SparkSession, path: str, schema: StructType | str, multiline: bool = True) -> DataFrame:
+    """Read CSV files whose columns differ in number, order and letter case as one table.
+
+    Each file's own header says which column is which; case and surrounding
+    spaces do not matter. Columns that a file lacks are NULL in its rows. A column
+    that ``schema`` does not name, or a name given twice, raises an error that
+    names a file, before any row is read. Files with the same header are read
+    together.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    known = {f.name.lower(): f for f in schema}
+    parts = []
+    for header, files in header_lines(spark, path).items():
+        names = [n.strip().lower() for n in next(csv.reader([header.removeprefix("\ufeff")]), [])]
+        wrong = sorted({n for n in names if n not in known or names.count(n) > 1})
+        if wrong:
+            raise StepError(files[0], "header", f"unknown or repeated columns {wrong}")
+        layout = StructType([StructField(known[n].name, known[n].dataType) for n in names])
+        parts.append(read_csv(spark, files, layout, multiline))
+    empty = spark.createDataFrame([], schema)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, empty) if parts else empty
