@@ -11,13 +11,13 @@ from quarry.sources.files import read_table
 def event_props_json(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level integer field ``k`` of each event's JSON properties; NULL when absent or not an integer."""
     # The parser ignores what follows a value. Text that is valid both as a member and as an element has nothing there.
-    member = F.try_parse_json(F.concat(F.lit('{"v":'), "props", F.lit("}")))
-    valid = F.try_parse_json(F.concat(F.lit("["), "props", F.lit("]"))).isNotNull()
-    value = F.try_variant_get(member, "$.v.k", "variant")
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    member = F.from_json(F.concat(F.lit('{"v":'), "props", F.lit("}")), "v STRUCT<k: INT>", strict)
+    element = F.from_json(F.concat(F.lit("["), "props", F.lit("]")), "ARRAY<STRUCT<k: INT>>", strict)
     return read_table(spark, folder, "events").select(
         "event_id",
         "event_type",
-        F.when(valid & (F.schema_of_variant(value) == "BIGINT"), F.try_variant_get(value, "$", "int")).alias("k"),
+        F.when(element.isNotNull(), member["v"]["k"]).alias("k"),
     )
 
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from quarry.errors import StepError
 from quarry.operators.joins import ensure_unique_columns
@@ -24,6 +24,10 @@ def save_mode(mode: str | None, target: str) -> str:
     return m
 
 
+# Folder names cannot tell an empty text from a missing one, so the empty text is stored as this character.
+EMPTY_TEXT = "\u0001"
+
+
 def _partition_list(partition_by) -> list[str]:
     if partition_by is None:
         return []
@@ -45,10 +49,13 @@ def write_parquet(
     per task and value; adaptive execution splits a hot value over several
     tasks rather than sending it all to one. ``replace_partitions_only`` turns
     an overwrite into a dynamic one: only partitions present in ``df`` are
-    replaced; all others keep their files.
+    replaced; all others keep their files. An empty text among the partition
+    values is stored as ``EMPTY_TEXT``; ``read_partitioned`` turns it back.
     """
     ensure_unique_columns(df, path)
     parts = _partition_list(partition_by)
+    texts = [p for p in parts if p in df.columns and isinstance(df.schema[p].dataType, StringType)]
+    df = df.withColumns({p: F.when(F.col(p) == "", EMPTY_TEXT).otherwise(F.col(p)) for p in texts})
     writer_df = df.hint("rebalance", *parts) if parts else df
     writer = writer_df.write.mode(save_mode(mode, path))
     if options:
@@ -60,13 +67,16 @@ def write_parquet(
     writer.parquet(path)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_partitioned(spark: SparkSession, path: str, schema: StructType, options: dict | None = None) -> DataFrame:
     """Read a partitioned folder back with an explicit schema and column order.
 
     Partition values come back with the declared types (so ``"007"`` stays
-    text) and in the declared position, not last.
+    text), an empty text as it was written, and in the declared position, not last.
     """
-    df = spark.read.schema(schema).parquet(path)
+    df = spark.read.options(**(options or {})).schema(schema).parquet(path)
+    some = df.select("_metadata.file_path").first()
+    texts = [f.name for f in schema if isinstance(f.dataType, StringType) and some and f"/{f.name}=" in some[0]]
+    df = df.withColumns({p: F.when(F.col(p) == EMPTY_TEXT, "").otherwise(F.col(p)) for p in texts})
     return df.select(*schema.fieldNames())
 
 
