@@ -115,7 +115,7 @@ def hourly_pickups(stream: DataFrame, out: str) -> DataStreamWriter:
 def _newest_attempts(df: DataFrame, key: str) -> DataFrame:
     """Rows of the newest attempt for each value of ``key``."""
     newest = df.groupBy(key).agg(F.max("attempt").alias("attempt"))
-    return df.join(F.broadcast(newest), [key, "attempt"], "left_semi")
+    return df.join(newest, [key, "attempt"], "left_semi")
 
 
 def _latest_snapshot(spark: SparkSession, out: str) -> tuple[DataFrame | None, int]:
