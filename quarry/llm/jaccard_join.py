@@ -5,7 +5,7 @@ are all at distance one from each other, where no document separates anything;
 the first pivots are therefore single shingles. A document belongs to the
 regions of the shingles that come first in a fixed random order, and two
 linked documents miss each other there with a probability under 1e-7. Regions
-with the same members are joined once.
+with the same smallest document are joined as one.
 
 Within a region documents serve as pivots. Those within the link distance of a
 pivot are linked to it and so to each other, without comparing all pairs. The
@@ -226,11 +226,12 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int
     likely = common.groupBy("node", "id", "n").agg(F.count("*").alias("m"), F.collect_list(F.when(F.col("place") < REGIONS, F.col("key"))).alias("keys"))
     likely = stored(likely.where(F.col("m") >= _least_shared(F.col("n"), percent)).drop("m"), "near-copies")
     members = likely.select("node", "n", F.explode("keys").alias("region"))
-    same = members.groupBy("region").agg(F.count("*").alias("m"), F.sum(F.xxhash64("node") % (1 << 40)).alias("who"), F.bit_xor(F.xxhash64("node")).alias("names"))
-    regions = same.where("m > 1").groupBy("m", "who", "names").agg(F.min("region").alias("region")).select("region")
+    # Regions with the same smallest node are joined as one, so a group of copies meets once and not for each shingle.
+    least = members.groupBy("region").agg(F.count("*").alias("m"), F.min("node").alias("least")).where("m > 1").select("region", "least")
+    regions = members.join(least, "region").select(F.col("least").alias("region"), "node", "n").distinct()
     wanted = docs.select(id_col, text_col).join(bounded_broadcast(likely.select(F.col("id").alias(id_col)).distinct(), BROADCAST_IDS), id_col, "left_semi")
     sets = stored(_described(wanted, id_col, text_col, shingle_words, whole=True).where("node is not null").select("node", "shingles").dropDuplicates(["node"]), "shingle-sets")
-    groups = stored(components(_links(members.join(regions, "region"), sets, percent)), "near-copy-groups")
+    groups = stored(components(_links(regions, sets, percent)), "near-copy-groups")
     ids = groups.join(distinct.select("node", "id"), "node")
     named = groups.join(ids.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("node", "component_id")
     alone = distinct.select("node", "id").join(named, "node", "left").select("node", F.coalesce("component_id", "id").alias("component_id"))

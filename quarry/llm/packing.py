@@ -49,11 +49,11 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids, self.start, self.count = np.zeros(0, "<u4"), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.uses = np.zeros(0, np.int64)
+        """Known words by their hashes, in order: where their ids begin, how many they are, and how often they were used."""
+        self.known, self.ids = np.zeros(0, np.uint64), np.zeros(0, "<u4")
+        self.start, self.count, self.uses = (np.zeros(0, np.int64) for _ in range(3))
 
-    def _learn(self, keys: list[int], words: list[str]) -> None:
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
         """Encode new words. Those of letters and a closing mark are encoded together and parted at the tokens that end a word."""
         plain, alone = [], []
         for i, w in enumerate(words):
@@ -74,22 +74,23 @@ class WordTokenizer:
             order.append(i)
             ids.append(np.array(e.ids, "<u4"))
             counts.append(np.array([len(e.ids)]))
-        self._add([keys[i] for i in order], np.concatenate(ids), np.concatenate(counts))
+        self._add(keys[order], np.concatenate(ids), np.concatenate(counts))
 
-    def _add(self, keys: list[int], ids: np.ndarray, count: np.ndarray) -> None:
-        self.known.update(zip(keys, range(len(self.start), len(self.start) + len(keys)), strict=True))
-        self.start = np.append(self.start, len(self.ids) + np.cumsum(count) - count)
-        self.count, self.ids = np.append(self.count, count), np.append(self.ids, ids)
-        self.uses = np.append(self.uses, np.zeros(len(keys), np.int64))
+    def _add(self, keys: np.ndarray, ids: np.ndarray, count: np.ndarray) -> None:
+        start, order = len(self.ids) + np.cumsum(count) - count, np.argsort(keys)
+        at = np.searchsorted(self.known, keys[order])
+        self.known = np.insert(self.known, at, keys[order])
+        self.start, self.count = np.insert(self.start, at, start[order]), np.insert(self.count, at, count[order])
+        self.uses, self.ids = np.insert(self.uses, at, 0), np.append(self.ids, ids)
 
     def _forget_rare(self) -> None:
         """Keep the more used half of the words."""
-        keys, old = np.array(list(self.known), np.uint64), self.__dict__.copy()
+        keys, ids, start, count = self.known, self.ids, self.start, self.count
         kept = np.argsort(-self.uses, kind="stable")[: REMEMBERED_WORDS // 2]
         self._forget()
-        count = old["count"][kept]
-        at = np.repeat(old["start"][kept] - np.cumsum(count) + count, count) + np.arange(count.sum())
-        self._add(keys[kept].tolist(), old["ids"][at], count)
+        count = count[kept]
+        at = np.repeat(start[kept] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        self._add(keys[kept], ids[at], count)
 
     def encode(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows in one array, and where each row's begin (one more for the end)."""
@@ -107,11 +108,10 @@ class WordTokenizer:
         distinct, example, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) + len(distinct) > REMEMBERED_WORDS:
             self._forget_rare()
-        keys = distinct.tolist()
-        new = [i for i, h in enumerate(keys) if h not in self.known]
-        if new:
-            self._learn([keys[i] for i in new], [raw[a:b].decode() for a, b in zip(starts[example[new]].tolist(), ends[example[new]].tolist(), strict=True)])
-        word = np.array([self.known[h] for h in keys], np.int64)
+        new = np.flatnonzero(~np.isin(distinct, self.known, assume_unique=True))
+        if len(new):
+            self._learn(distinct[new], [raw[a:b].decode() for a, b in zip(starts[example[new]].tolist(), ends[example[new]].tolist(), strict=True)])
+        word = np.searchsorted(self.known, distinct)
         self.uses[word] += 1
         word = word[which]
         count = self.count[word]
@@ -244,8 +244,11 @@ def packed(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     ``pieces`` has a ``length`` of 1 to ``capacity``; all its columns stay, and
     rows repeated exactly are packed each. Sequences have no gaps before their end.
     """
-    carried = [f for f in pieces.schema if f.name not in ("sequence_id", "offset", "task", "nth")]
-    numbered = T.StructType([*carried, T.StructField("task", T.IntegerType()), T.StructField("nth", T.LongType())])
+    carried = [f for f in pieces.schema if f.name not in ("sequence_id", "offset")]
+    # Written before they are numbered, so the Python workers that make pieces are free again.
+    pieces = stored(pieces.select(F.col("length"), F.struct(*(F.col(f"`{f.name}`") for f in carried)).alias("piece")), "unplaced-pieces")
+    columns = [T.StructField("length", T.LongType()), pieces.schema["piece"]]
+    numbered = T.StructType([*columns, T.StructField("task", T.IntegerType()), T.StructField("nth", T.LongType())])
     schema = to_arrow_schema(numbered)
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,7 +261,7 @@ def packed(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
             seen += np.bincount(length, minlength=capacity + 1)
             yield ta.replaced(batch, {"task": pa.array(np.full(len(length), task, np.int32)), "nth": pa.array(nth)}, schema)
 
-    rows = stored(pieces.select(*(F.col(f"`{f.name}`") for f in carried)).mapInArrow(number, numbered), "pieces")
+    rows = stored(pieces.select(F.col("length").cast("long"), "piece").mapInArrow(number, numbered), "pieces")
     tasks = rows.groupBy("length", "task").agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     tasks = tasks.select("length", "task", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
@@ -266,7 +269,7 @@ def packed(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     for r in rows.groupBy("length").count().collect():
         counts[r[0]] = r[1]
     sent = pieces.sparkSession.sparkContext.broadcast(packing_plan(counts, capacity))
-    result = T.StructType([*carried, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
+    result = T.StructType([*columns, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
     out_schema = to_arrow_schema(result)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -279,4 +282,4 @@ def packed(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
             yield ta.replaced(batch, places, out_schema)
 
     joined = rows.join(tasks.drop("n"), ["length", "task"]).withColumn("nth", F.col("nth") + F.col("before"))
-    return joined.select(*(F.col(f"`{f.name}`") for f in carried), "nth").mapInArrow(place, result)
+    return joined.select("length", "piece", "nth").mapInArrow(place, result).select("piece.*", "sequence_id", "offset")

@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 1 << 64)
+# Spans are hashed as polynomials modulo two primes. Powers of two would not do: some long texts that differ hash alike there.
+PRIMES = (2**31 - 1, 2**31 - 19)
 # Bytes hashed at a time; a longer span is hashed in one piece.
 PIECE_BYTES = 1 << 18
 # Text bytes handled at a time within an Arrow batch; a longer text is handled alone.
@@ -30,24 +31,24 @@ SPACE[[32, *range(9, 14)]] = True
 
 
 class Powers:
-    """Powers of the hash base and of its inverse, modulo 2**64; they stay behind when code travels to an executor."""
+    """Powers of a hash base and of its inverse modulo a prime; they stay behind when code travels to an executor."""
 
-    def __init__(self):
-        self.base = self.inverse = np.zeros(0, np.uint64)
+    def __init__(self, prime: int):
+        self.prime = prime
+        self.base = self.inverse = np.ones(1, np.uint64)
 
     def __reduce__(self):
-        return Powers, ()
+        return Powers, (self.prime,)
 
     def reach(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.base) < n:
-            self.base, self.inverse = (np.full(max(n, PIECE_BYTES + 1), x, np.uint64) for x in (BASE, INVERSE))
-            for powers in (self.base, self.inverse):
-                powers[0] = 1
-                np.multiply.accumulate(powers, out=powers)
+        while len(self.base) < n:
+            for name, x in (("base", BASE % self.prime), ("inverse", pow(BASE, -1, self.prime))):
+                known = getattr(self, name)
+                setattr(self, name, np.append(known, known * np.uint64(pow(x, len(known), self.prime)) % np.uint64(self.prime)))
         return self.base, self.inverse
 
 
-POWERS = Powers()
+POWERS = [Powers(p) for p in PRIMES]
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -65,12 +66,20 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, *ends: np.ndarray) -> list
         low = int(starts[i])
         j = max(i + 1, int(np.searchsorted(ends[0], low + PIECE_BYTES, side="right")))
         high = max(low, int(ends[0][j - 1]))
-        powers, inverses = POWERS.reach(high - low + 1)
-        sums = np.zeros(high - low + 1, np.uint64)
-        np.cumsum((data[low:high].astype(np.uint64) + np.uint64(1)) * powers[: high - low], out=sums[1:])
-        s = starts[i:j] - low
-        for h, e in zip(out, ends, strict=True):
-            h[i:j] = mixed((sums[e[i:j] - low] - sums[s]) * inverses[s])
+        s, values = starts[i:j] - low, data[low:high].astype(np.uint64) + np.uint64(1)
+        for h in out:
+            h[i:j] = 0
+        for known in POWERS:
+            (powers, inverses), prime = known.reach(high - low + 1), np.uint64(known.prime)
+            terms = values * powers[: high - low]
+            if len(terms) > 1 << 24:  # their sum would not fit
+                terms %= prime
+            sums = np.zeros(high - low + 1, np.uint64)
+            np.cumsum(terms, out=sums[1:])
+            for h, e in zip(out, ends, strict=True):
+                h[i:j] = (h[i:j] << np.uint64(32)) | (sums[e[i:j] - low] - sums[s]) % prime * inverses[s] % prime
+        for h in out:
+            h[i:j] = mixed(h[i:j])
         i = j
     return out
 
