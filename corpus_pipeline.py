@@ -30,39 +30,51 @@ def _measured(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the classifier chain does not find toxic."""
+    """Documents that the classifier chain does not find toxic; those without words stay."""
     raw = read_table(spark, sf_dir, "documents")
     return without_label(docs, fit_chain(raw, read_table(spark, sf_dir, "labels"), ["quality", "toxic"]), "toxic")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Rows with a number of their own, since ids may repeat. A stored table gives a row the same number on each read."""
+    return docs.withColumn("__row", F.monotonically_increasing_id())
+
+
 def _further_copies(docs: DataFrame) -> DataFrame:
-    """Ids of the documents in each group of near copies but the smallest."""
-    return near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    """Numbers of the rows in each group of near copies but the first."""
+    return near_duplicates(docs, id_col="__row").where("__row <> component_id").select("__row")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that ten or more of them share, where near copies count as one.
 
-    Lines that only copies share stay, so that the next stage can keep one of each group.
+    Lines that only copies share stay, so that the next stage can keep one of each
+    group. No row is dropped; NULL and empty texts stay as they are.
     """
-    copies = bounded_broadcast(stored(_further_copies(docs), "further-copies"), BROADCAST_IDS)
-    again = line_counts(docs.join(copies, "doc_id", "left_semi")).withColumn("n_docs", -F.col("n_docs"))
+    numbered = _numbered(docs)
+    copies = bounded_broadcast(stored(_further_copies(numbered), "further-copies"), BROADCAST_IDS)
+    again = line_counts(numbered.join(copies, "__row", "left_semi")).withColumn("n_docs", -F.col("n_docs"))
     counts = line_counts(docs).unionByName(again).groupBy("key").agg(F.sum("n_docs").alias("n_docs"))
     return _measured(docs, drop_shared_lines(docs, stored(counts, "line-counts"), min_docs=10))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near copies."""
-    return docs.join(_further_copies(docs), "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    """One row of each group of near copies, and all others.
+
+    Equal rows are copies too. Rows are told apart even if they share an id, and
+    those without words, NULL texts included, are copies of nothing.
+    """
+    numbered = _numbered(docs)
+    return numbered.join(_further_copies(numbered), "__row", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the benchmark passages in them."""
+    """Documents without the benchmark passages in them; no row is dropped."""
     return _measured(docs, remove_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document's tokens in training sequences of 4096."""
+    """The place of every document's tokens in training sequences of 4096; a text without words has its end token alone."""
     pieces = tokenized_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return packed(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
