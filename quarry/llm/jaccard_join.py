@@ -220,10 +220,11 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int
     """
     described = stored(_described(docs, id_col, text_col, shingle_words, whole=False), "shingle-sketches")
     distinct = described.where("node is not null").groupBy("node").agg(F.min(id_col).alias("id"), F.first("n").alias("n"), F.first("shingles").alias("shingles"))
-    keys = distinct.select("node", "id", "n", F.posexplode("shingles").alias("place", "key"))
+    keys = distinct.select("node", F.posexplode("shingles").alias("place", "key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("m")).where("m > 1").select("key")
     common = keys.join(shared, "key", "left_semi")
-    likely = common.groupBy("node", "id", "n").agg(F.count("*").alias("m"), F.collect_list(F.when(F.col("place") < REGIONS, F.col("key"))).alias("keys"))
+    likely = common.groupBy("node").agg(F.count("*").alias("m"), F.collect_list(F.when(F.col("place") < REGIONS, F.col("key"))).alias("keys"))
+    likely = likely.join(distinct.select("node", "id", "n"), "node")
     likely = stored(likely.where(F.col("m") >= _least_shared(F.col("n"), percent)).drop("m"), "near-copies")
     members = likely.select("node", "n", F.explode("keys").alias("region"))
     # Regions with the same smallest node are joined as one, so a group of copies meets once and not for each shingle.
