@@ -58,7 +58,9 @@ def refresh_partitions(
             [], f"{partition_col} {source.schema[partition_col].dataType.simpleString()}, "
             "target_rows BIGINT, target_fingerprint DECIMAL(38,0)"
         )
-    compared = source_fp.join(target_fp, partition_col, "full")
+    # Rows without a partition value are a partition too, so values are compared NULL-safely.
+    target_fp = target_fp.withColumnRenamed(partition_col, "__target")
+    compared = source_fp.join(target_fp, F.col(partition_col).eqNullSafe(F.col("__target")), "full")
     reload = F.col("source_rows").isNotNull() & (
         F.col("target_rows").isNull()
         | (F.col("source_rows") != F.col("target_rows"))
@@ -66,13 +68,14 @@ def refresh_partitions(
     )
     summary = checkpointed(
         compared.select(
-            partition_col,
+            F.coalesce(partition_col, "__target").alias(partition_col),
             F.coalesce(F.col("source_rows"), F.lit(0)).alias("source_rows"),
             F.coalesce(F.col("target_rows"), F.lit(0)).alias("target_rows_before"),
             reload.alias("reloaded"),
         )
     )
-    changed = summary.where("reloaded").select(partition_col)
-    rows = source.join(bounded_broadcast(changed), partition_col, "left_semi").select(*schema.fieldNames())
+    changed = summary.where("reloaded").select(F.col(partition_col).alias("__changed"))
+    same = F.col(partition_col).eqNullSafe(F.col("__changed"))
+    rows = source.join(bounded_broadcast(changed), same, "left_semi").select(*schema.fieldNames())
     write_parquet(rows, target_path, "overwrite", partition_by=partition_col, replace_partitions_only=True)
     return summary

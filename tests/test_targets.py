@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from quarry.errors import StepError
 from quarry.functions.numbers import parse_int
 from quarry.plans.job import run_job
+from quarry.plans.refresh import refresh_partitions
+from quarry.sinks.files import read_partitioned
 
 
 def job(source, **target):
@@ -60,3 +62,13 @@ def test_declared_schema_keeps_partition_text(spark, scratch):
     document["inputs"][0]["schema"] = "department STRING, id LONG"
     run_job(spark, document).collect()
     assert sorted(map(tuple, spark.read.parquet(path).collect()), key=lambda r: r[1]) == rows
+
+
+def test_refresh_reloads_rows_without_a_partition_value(spark, scratch):
+    path = os.path.join(scratch, "refreshed")
+    rows = spark.createDataFrame([("a", 1), ("", 2), (None, 3), (None, 4)], "part STRING, id LONG")
+    assert refresh_partitions(spark, rows, path, "part").where("reloaded").count() == 3
+    assert sorted(map(tuple, read_partitioned(spark, path, rows.schema).collect()), key=lambda r: r[1]) == [("a", 1), ("", 2), (None, 3), (None, 4)]
+    assert refresh_partitions(spark, rows, path, "part").where("reloaded").count() == 0
+    assert [r.part for r in refresh_partitions(spark, rows.where("id < 4"), path, "part").where("reloaded").collect()] == [None]
+    assert read_partitioned(spark, path, rows.schema).count() == 3
