@@ -5,7 +5,9 @@ are all at distance one from each other, where no document separates anything;
 the first pivots are therefore single shingles. A document belongs to the
 regions of the shingles that come first in a fixed random order, and two
 linked documents miss each other there with a probability under 1e-7. Regions
-with the same smallest document are joined as one.
+with the same smallest document are joined as one, and so are all regions that
+share documents, unless they come to too many: then each document's shingles
+travel once.
 
 Within a region documents serve as pivots. Those within the link distance of a
 pivot are linked to it and so to each other, without comparing all pairs. The
@@ -198,6 +200,18 @@ def _links(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         rest, before = _weighed(near.select("region", "node", "n")), total
 
 
+def _merged(regions: DataFrame) -> DataFrame:
+    """Regions (region, node, n) that share nodes as one, named by its smallest node, as long as it is small.
+
+    Each region is named by its smallest node, so its rows are the edges of a graph.
+    """
+    areas = stored(components(regions.select(F.col("node").alias("a"), F.col("region").alias("b"))).join(regions.select("node", "n").distinct(), "node"), "areas")
+    weights = areas.groupBy("root").agg(F.sum("n").alias("weight"))
+    small = areas.join(weights.where(F.col("weight") <= SMALL_REGION), "root").select(F.col("root").alias("region"), "node", "n")
+    large = areas.join(weights.where(F.col("weight") > SMALL_REGION), "root").select("node")
+    return small.union(regions.join(large, "node", "left_semi").select("region", "node", "n"))
+
+
 def _least_shared(n: Column, percent: int) -> Column:
     """How many of its first shingles a linked document with ``n`` shingles shares with others.
 
@@ -228,10 +242,10 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int
     members = likely.select("node", "n", F.explode("keys").alias("region"))
     # Regions with the same smallest node are joined as one, so a group of copies meets once and not for each shingle.
     least = members.groupBy("region").agg(F.count("*").alias("m"), F.min("node").alias("least")).where("m > 1").select("region", "least")
-    regions = members.join(least, "region").select(F.col("least").alias("region"), "node", "n").distinct()
+    regions = stored(members.join(least, "region").select(F.col("least").alias("region"), "node", "n").distinct(), "first-regions")
     wanted = docs.select(id_col, text_col).join(bounded_broadcast(likely.select(F.col("id").alias(id_col)).distinct(), BROADCAST_IDS), id_col, "left_semi")
     sets = stored(_described(wanted, id_col, text_col, shingle_words, whole=True).where("node is not null").select("node", "shingles").dropDuplicates(["node"]), "shingle-sets")
-    groups = stored(components(_links(regions, sets, percent)), "near-copy-groups")
+    groups = stored(components(_links(_merged(regions), sets, percent)), "near-copy-groups")
     ids = groups.join(distinct.select("node", "id"), "node")
     named = groups.join(ids.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("node", "component_id")
     alone = distinct.select("node", "id").join(named, "node", "left").select("node", F.coalesce("component_id", "id").alias("component_id"))
