@@ -11,6 +11,7 @@ words.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +31,10 @@ SYMBOL[65:91] = SYMBOL[97:123] = np.arange(1, 27)
 SYMBOL[128:] = 27 + np.arange(128) % 37
 SYMBOLS = 64
 UNKNOWN = "und"
-LANGUAGES = 1000
+# Languages whose numbers of documents are sent to all executors; beyond, they are joined with a shuffle.
+BROADCAST_LANGUAGES = 10_000
+# Rows counted, and trigrams bound into vectors, at a time.
+ROWS, TRIGRAMS = 512, 4096
 
 
 def trigram_vectors(codes: np.ndarray) -> np.ndarray:
@@ -39,6 +43,21 @@ def trigram_vectors(codes: np.ndarray) -> np.ndarray:
     return np.roll(letters, 2, axis=1)[a] * np.roll(letters, 1, axis=1)[b] * letters[c]
 
 
+def _bundled(counts: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Sum of the trigrams' vectors, weighted by their counts in each row."""
+    total = np.zeros((*counts.shape[:-1], DIMENSIONS), counts.dtype)
+    for i in range(0, len(codes), TRIGRAMS):
+        total += counts[..., i : i + TRIGRAMS] @ trigram_vectors(codes[i : i + TRIGRAMS])
+    return total
+
+
+def _few_rows(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    """Slices of bounded text and of at most ROWS rows, since counts take memory for each row."""
+    for batch in ta.slices(batches, text):
+        for i in range(0, batch.num_rows, ROWS):
+            yield batch.slice(i, ROWS)
+
+
 def trigram_counts(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Trigram codes that occur, and how often in each row; trigrams around two separators don't count."""
     if len(data) < 3:
@@ -58,15 +77,15 @@ def trigram_counts(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.nda
 def fit_profiles(docs: DataFrame, per_language: int = 3000, key_col: str = "doc_id", lang_col: str = "lang", text_col: str = "text") -> dict:
     """Unit vectors of the languages of ``docs``, from about ``per_language`` documents of each, chosen by a hash of the key.
 
-    Rows without a language are not used. Of more than 1000 languages, those with the most documents are learned.
+    Every language is learned; rows without one are not used.
     """
     known = docs.where(F.col(lang_col).isNotNull())
-    shares = known.groupBy(F.col(lang_col).alias("language")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "language").limit(LANGUAGES)
+    shares = known.groupBy(F.col(lang_col).alias("language")).agg(F.count("*").alias("n"))
     chosen = known.select(F.col(lang_col).alias("language"), F.col(text_col).alias("body"), F.pmod(F.xxhash64(key_col), F.lit(1_000_000)).alias("draw"))
-    chosen = chosen.join(bounded_broadcast(shares, LANGUAGES), "language").where(F.col("draw") * F.col("n") < 1_000_000 * per_language)
+    chosen = chosen.join(bounded_broadcast(shares, BROADCAST_LANGUAGES), "language").where(F.col("draw") * F.col("n") < 1_000_000 * per_language)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ta.slices(batches, "body"):
+        for batch in _few_rows(batches, "body"):
             codes, counts = trigram_counts(*ta.utf8(batch.column("body")))
             names, which = np.unique(np.array(batch.column("language").to_pylist(), object), return_inverse=True)
             for i, name in enumerate(names):
@@ -75,13 +94,11 @@ def fit_profiles(docs: DataFrame, per_language: int = 3000, key_col: str = "doc_
                 yield pa.RecordBatch.from_arrays([pa.array([name] * int(has.sum()), pa.string()), pa.array(codes[has]), pa.array(total[has])], ["language", "code", "n"])
 
     sums = chosen.select("language", "body").mapInArrow(count, "language string, code long, n double").groupBy("language", "code").agg(F.sum("n").alias("n"))
-    profiles: dict[str, tuple[list, list]] = {}
-    for r in sums.toLocalIterator():
-        codes, n = profiles.setdefault(r.language, ([], []))
-        codes.append(r.code)
-        n.append(r.n)
-    names = sorted(profiles)
-    vectors = [np.array(profiles[name][1]) @ trigram_vectors(np.array(profiles[name][0])) for name in names]
+    names, vectors = [], []
+    for name, rows in itertools.groupby(sums.orderBy("language", "code").toLocalIterator(), key=lambda r: r.language):
+        codes, n = zip(*((r.code, r.n) for r in rows), strict=True)
+        names.append(name)
+        vectors.append(_bundled(np.array(n), np.array(codes)))
     return {"names": names, "vectors": np.array([v / max(np.linalg.norm(v), 1e-9) for v in vectors], np.float32).reshape(-1, DIMENSIONS)}
 
 
@@ -101,10 +118,10 @@ def predicted_languages(docs: DataFrame, profiles: dict, id_col: str = "doc_id",
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, prototypes = sent.value["names"], sent.value["vectors"]
-        for batch in ta.slices(batches, text_col):
+        for batch in _few_rows(batches, text_col):
             data, at = ta.utf8(batch.column(text_col))
             codes, counts = trigram_counts(data, at)
-            vectors = counts @ trigram_vectors(codes)
+            vectors = _bundled(counts, codes)
             cosines = vectors @ prototypes.T / np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]
             ascii_letters = np.diff(np.concatenate([[0], np.cumsum((SYMBOL[data] > 0) & (data < 128))])[at])
             wordless = [not names or not (n or _has_letter(data[a:b].tobytes())) for n, a, b in zip(ascii_letters, at[:-1], at[1:], strict=True)]

@@ -1,10 +1,11 @@
 """Finding credentials in documents and telling live ones from copied examples.
 
 Candidates are found by patterns. Their hashes are then counted over the whole
-corpus by distinct repositories and owners: a string that many owners have is a
-widely copied example, one that a single owner has may be live. That also
+corpus by distinct repositories and owners: a string that many owners or many
+repositories have is a widely copied example, one that a single owner has in a
+few repositories may be live. That also
 settles long random-looking strings without a telling prefix or keyword, which
-are reported only if they belong to one owner.
+are reported only if they may be live.
 """
 
 from __future__ import annotations
@@ -91,21 +92,21 @@ def _looks_random(value: Column) -> Column:
     return value.rlike("[a-z]") & value.rlike("[A-Z]") & value.rlike("[0-9].*[0-9].*[0-9]")
 
 
-def secret_findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repo_col: str = "doc_id", owner_col: str = "source", max_owners: int = 1) -> DataFrame:
+def secret_findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repo_col: str = "doc_id", owner_col: str = "source", max_owners: int = 1, max_repos: int = 10) -> DataFrame:
     """For each document row, the credentials in it: ``id_col``, ``base`` and ``findings``.
 
     ``base`` has the spans that patterns settle; ``findings`` has those and the
-    random-looking strings of at most ``max_owners`` owners, each with start,
-    order (of its kind), end, hash, ``repos`` and ``owners`` that have the same
-    string, and ``live``: no more than ``max_owners`` have it. Both are sorted
-    by start and kind. NULL and empty texts have none; a NULL owner or
+    random-looking strings that may be live, each with start, order (of its
+    kind), end, hash, ``repos`` and ``owners`` that have the same string, and
+    ``live``: no more than ``max_owners`` owners have it, in no more than
+    ``max_repos`` repositories. Both are sorted by start and kind. NULL and empty texts have none; a NULL owner or
     repository counts as none, and repeated rows are reported each.
     """
     columns = docs.select(F.col(id_col).alias("id"), F.col(repo_col).alias("repo"), F.col(owner_col).alias("owner"), F.col(text_col).alias("text"))
     found = stored(candidate_spans(columns).withColumn("row", F.monotonically_increasing_id()), "secret-candidates")
     each = found.select("row", "repo", "owner", F.explode("candidates").alias("x")).select("row", "repo", "owner", "x.start", "x.order", "x.end", "x.hash")
     seen = each.groupBy("hash").agg(F.count_distinct("repo").alias("repos"), F.count_distinct("owner").alias("owners"))
-    judged = each.select("row", "start", "order", "end", "hash").join(seen, "hash").withColumn("live", F.col("owners") <= max_owners)
+    judged = each.select("row", "start", "order", "end", "hash").join(seen, "hash").withColumn("live", (F.col("owners") <= max_owners) & (F.col("repos") <= max_repos))
     judged = judged.where((F.col("order") < len(KINDS) - 1) | F.col("live"))
     by_row = judged.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "order", "end", "hash", "repos", "owners", "live"))).alias("findings"))
     base = F.filter("candidates", lambda x: x["order"] < len(KINDS) - 1)

@@ -54,6 +54,9 @@ def sharded(docs: DataFrame, max_bytes: int, key_col: str = "doc_id", text_col:
         total = left.agg(F.sum("n_bytes")).first()[0]
         if total is None or done >= HASH_BITS:
             break
+    if total is not None:
+        # Their hashes are equal to the last bit, so no further split would part them.
+        settled.append(left.withColumn("depth", F.lit(HASH_BITS)))
     out = settled[0]
     for more in settled[1:]:
         out = out.unionByName(more)
@@ -62,6 +65,10 @@ def sharded(docs: DataFrame, max_bytes: int, key_col: str = "doc_id", text_col:
 
 
 def write_shards(docs: DataFrame, shards: DataFrame, path: str, key_col: str = "doc_id") -> None:
-    """Write the documents as Parquet, one folder for each shard; keys must be unique."""
-    joined = docs.join(shards.select(key_col, "shard"), key_col)
+    """Write the documents as Parquet, one folder for each shard, named ``shard=b`` and its bits.
+
+    Keys must be unique; a single NULL is a key too.
+    """
+    places = shards.select(F.col(key_col).alias("__key"), F.concat(F.lit("b"), "shard").alias("shard"))
+    joined = docs.drop("shard").join(places, F.col(key_col).eqNullSafe(F.col("__key"))).drop("__key")
     joined.repartition("shard").write.partitionBy("shard").parquet(path)
