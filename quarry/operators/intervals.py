@@ -71,3 +71,39 @@ def validity(changes: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -
 def known_before(time: Column, valid_from: str) -> Column:
     """Whether a row of ``validity`` is its key's state from changes strictly before ``time``."""
     return (F.col(valid_from) < time) & (F.col("valid_to").isNull() | (F.col("valid_to") >= time))
+
+
+def _microseconds(time: Column) -> Column:
+    """Microseconds since 1970 of a zone-free time; no session time zone is applied."""
+    return minute_number(time) * 60_000_000 + (F.extract(F.lit("SECOND"), time) * 1_000_000).cast("long")
+
+
+def monthly_cover(df: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """Time that the intervals of each ``key`` cover in each calendar month: ``key``, ``month`` (yyyy-MM), ``covered``, ``summed``.
+
+    Both are in microseconds; ``covered`` counts overlapping time once, ``summed``
+    once for each interval. An interval runs from ``start`` up to, but not
+    including, ``end``; one that does not end after its start, or has a NULL in any
+    of the three columns, counts for nothing.
+
+    Running over the intervals by start, each adds what lies beyond the furthest end
+    so far. Intervals are taken by the hour in which they start, with the furthest
+    end of the earlier hours added, so no task sorts all intervals of a busy key.
+    """
+    month = [(F.year(c) * 12 + F.month(c) - 1).cast("int") for c in (start, end)]
+    rows = df.where(F.col(key).isNotNull() & (F.col(end) > F.col(start)))
+    rows = rows.select(F.col(key).alias("key"), _microseconds(F.col(start)).alias("start"), _microseconds(F.col(end)).alias("end"), F.explode(F.sequence(*month)).alias("month"))
+
+    def begins(m: Column) -> Column:
+        return _microseconds(F.make_date(F.floor(m / 12).cast("int"), m % 12 + 1, F.lit(1)).cast("timestamp_ntz"))
+
+    parts = rows.select("key", "month", F.greatest("start", begins(F.col("month"))).alias("start"), F.least("end", begins(F.col("month") + 1)).alias("end")).where("start < end")
+    parts = parts.withColumn("hour", F.floor(F.col("start") / 3_600_000_000))
+    earlier = Window.partitionBy("key", "month").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    reach = parts.groupBy("key", "month", "hour").agg(F.max("end").alias("end")).select("key", "month", "hour", F.max("end").over(earlier).alias("reach"))
+    before = F.max("end").over(Window.partitionBy("key", "month", "hour").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.withColumn("before", before).join(reach, ["key", "month", "hour"])
+    fresh = F.greatest(F.col("end") - F.greatest("start", "before", "reach"), F.lit(0))
+    name = F.concat_ws("-", F.lpad(F.floor(F.col("month") / 12).cast("string"), 4, "0"), F.lpad((F.col("month") % 12 + 1).cast("string"), 2, "0"))
+    totals = parts.groupBy("key", "month").agg(F.sum(fresh).alias("covered"), F.sum(F.col("end") - F.col("start")).alias("summed"))
+    return totals.select(F.col("key").alias(key), name.alias("month"), "covered", "summed")

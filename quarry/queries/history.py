@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.intervals import known_before, overlapping_pairs, validity
+from quarry.operators.intervals import known_before, monthly_cover, overlapping_pairs, validity
 from quarry.queries.common import EXACT_DECIMAL
 from quarry.sources.files import read_table
 
@@ -24,6 +26,33 @@ FROM held a JOIN held b ON a.vehicle_id = b.vehicle_id AND a.shift_id < b.shift_
 """
 
 
+def vehicle_hours_in_use(spark: SparkSession, folder: str, reported_at: dt.datetime = dt.datetime(2018, 1, 1)) -> DataFrame:
+    """Hours in which each vehicle had a shift, per month, next to the summed hours of its shifts; open shifts last until ``reported_at``."""
+    until = F.lit(reported_at.isoformat(sep=" ")).cast("timestamp_ntz")
+    shifts = read_table(spark, folder, "vehicle_shifts").withColumn("ended_at", F.least("ended_at", until))
+    found = monthly_cover(shifts, "vehicle_id", "started_at", "ended_at")
+    return found.select("vehicle_id", "month", (F.col("covered") / 3.6e9).alias("hours_in_use"), (F.col("summed") / 3.6e9).alias("shift_hours"))
+
+
+VEHICLE_HOURS_IN_USE_SQL = """
+WITH held AS (
+  SELECT vehicle_id, started_at AS s, least(coalesce(ended_at, TIMESTAMP '2018-01-01'), TIMESTAMP '2018-01-01') AS e FROM vehicle_shifts
+),
+parts AS (
+  SELECT vehicle_id, m, greatest(s, m) AS s, least(e, m + INTERVAL 1 MONTH) AS e
+  FROM (SELECT *, unnest(generate_series(date_trunc('month', s)::TIMESTAMP, e, INTERVAL 1 MONTH)) AS m FROM held WHERE s < e AND vehicle_id IS NOT NULL)
+  WHERE greatest(s, m) < least(e, m + INTERVAL 1 MONTH)
+),
+reached AS (
+  SELECT *, max(e) OVER (PARTITION BY vehicle_id, m ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM parts
+)
+SELECT vehicle_id, strftime(m, '%Y-%m') AS month,
+       sum(greatest(0, epoch_us(e) - epoch_us(greatest(s, coalesce(reach, s))))) / 3.6e9 AS hours_in_use,
+       sum(epoch_us(e) - epoch_us(s)) / 3.6e9 AS shift_hours
+FROM reached GROUP BY vehicle_id, m
+"""
+
+
 def month_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and revenue per pickup month, as known when the month closed and as known now.
 
