@@ -2,7 +2,9 @@
 
 The stream's state holds the latest change of every trip. When a later change
 arrives, what the earlier one added to its zone is taken back and what the new
-one adds is passed on; repeated and overtaken changes pass nothing. Each
+one adds is passed on; repeated and overtaken changes pass nothing. Trips are
+dealt into buckets by their id, and a bucket's changes are compared all at once,
+so a batch costs little more than reading its changes. Each
 micro-batch appends the differences of the zones it touched, so the totals are a
 short sum, whatever order the changes came in. A batch that is repeated after a
 stop appends them as a new attempt, and only the newest attempt of a batch counts.
@@ -13,6 +15,7 @@ from __future__ import annotations
 import time
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,31 +30,41 @@ TRIP_CHANGE_SCHEMA = (
     "delivery_id BIGINT, trip_id BIGINT, changed_at TIMESTAMP_NTZ, deleted BOOLEAN, "
     "lpep_pickup_datetime TIMESTAMP_NTZ, pulocationid BIGINT, total_amount DOUBLE"
 )
-_STATE = "changed_at STRING, delivery_id LONG, deleted BOOLEAN, pulocationid LONG, total_amount DOUBLE"
+# Times are microseconds since 1970.
+_CHANGE = np.dtype([("trip_id", "i8"), ("changed_at", "i8"), ("delivery_id", "i8"), ("deleted", "?"), ("pulocationid", "i8"), ("total_amount", "f8")])
+
+# Buckets of trips in the stream's state. A batch rewrites the state of the buckets
+# it touches; a stream keeps the number it began with.
+BUCKETS = 4096
 
 
 def _differences(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a trip's new changes take from one zone and add to another."""
-    before = state.get if state.exists else None
-    latest = before
-    for batch in batches:
-        for change in zip(*(batch[c].tolist() for c in ("changed_at", "delivery_id", "deleted", "pulocationid", "total_amount")), strict=True):
-            if latest is None or change[:2] > tuple(latest[:2]):
-                latest = change
-    if latest is before:
+    """What the new changes of a bucket's trips take from some zones and add to others."""
+    before = np.frombuffer(state.get[0] if state.exists else b"", _CHANGE)
+    changes = np.concatenate([before, *(b[list(_CHANGE.names)].to_records(index=False).astype(_CHANGE) for b in batches)])
+    # Each trip's latest change comes last; of repeated ones, the first to arrive.
+    order = np.lexsort((-np.arange(len(changes)), changes["delivery_id"], changes["changed_at"], changes["trip_id"]))
+    trips = changes["trip_id"][order]
+    last = order[np.append(trips[1:] != trips[:-1], True)]
+    added = changes[last[last >= len(before)]]
+    if not len(added):
         return
-    state.update(tuple(latest))
-    rows = [(zone, sign, sign * amount) for sign, side in ((-1, before), (1, latest)) if side and not side[2] for zone, amount in [side[3:]]]
-    if rows:
-        yield pd.DataFrame(rows, columns=["pulocationid", "trips", "revenue"])
+    state.update((changes[last].tobytes(),))
+    taken = before[np.isin(before["trip_id"], added["trip_id"])]
+    for sign, side in ((-1, taken), (1, added)):
+        rows = side[~side["deleted"]]
+        if len(rows):
+            yield pd.DataFrame({"pulocationid": rows["pulocationid"], "trips": sign, "revenue": sign * rows["total_amount"]})
 
 
 def zone_revenue(changes: DataFrame, out: str) -> DataStreamWriter:
     """A writer that appends each batch's differences of trips and revenue per pickup zone below ``out``."""
-    # A zone-free time as text sorts like the time itself.
-    rows = changes.select("trip_id", F.col("changed_at").cast("string").alias("changed_at"), "delivery_id", "deleted", "pulocationid", "total_amount")
-    found = rows.groupBy("trip_id").applyInPandasWithState(
-        _differences, "pulocationid LONG, trips LONG, revenue DOUBLE", _STATE, "append", GroupStateTimeout.NoTimeout
+    # Read as UTC, a zone-free time keeps its place: no hour is skipped or comes twice.
+    changed_at = F.unix_micros(F.concat(F.col("changed_at").cast("string"), F.lit("Z")).cast("timestamp"))
+    bucket = F.pmod(F.xxhash64("trip_id"), F.lit(BUCKETS)).alias("bucket")
+    rows = changes.select(bucket, "trip_id", changed_at.alias("changed_at"), "delivery_id", "deleted", "pulocationid", "total_amount")
+    found = rows.groupBy("bucket").applyInPandasWithState(
+        _differences, "pulocationid LONG, trips LONG, revenue DOUBLE", "changes BINARY", "append", GroupStateTimeout.NoTimeout
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -8,7 +8,9 @@ import pytest
 from quarry.errors import StepError
 from quarry.sources.files import read_csv_layouts
 from quarry.sources.incremental import balanced_ranges, store_watermark, stored_watermark
-from quarry.streaming.revenue import TRIP_CHANGE_SCHEMA, run_zone_revenue
+from quarry.streaming import revenue
+from quarry.streaming.revenue import TRIP_CHANGE_SCHEMA, current_zone_revenue, run_zone_revenue
+from quarry.streaming.trips import read_stream
 
 
 def test_files_are_read_by_their_own_header(spark, scratch):
@@ -63,3 +65,19 @@ def test_revenue_follows_corrections_across_restarts(spark, scratch):
         if i in (2, 4, 6):
             totals = run_zone_revenue(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt")
     assert sorted(map(tuple, totals.collect())) == [(20, 1, -2.5), (30, 1, 7.0)]
+
+
+def test_revenue_state_is_kept_per_bucket_of_trips(spark, scratch, monkeypatch):
+    monkeypatch.setattr(revenue, "BUCKETS", 4)
+    # Made-up changes: every trip moves to zone 2, but for each fifth, which is deleted; the older change may come last.
+    changes = spark.range(600).selectExpr(
+        "id AS delivery_id", "id % 300 AS trip_id", "TIMESTAMP_NTZ'2017-03-26 01:59:59' + make_dt_interval(0, 0, 0, id DIV 300) AS changed_at",
+        "id >= 300 AND id % 5 = 0 AS deleted", "TIMESTAMP_NTZ'2017-03-01' AS lpep_pickup_datetime", "1 + id DIV 300 AS pulocationid", "double(id) AS total_amount",
+    )
+    for rows in (changes.where("delivery_id % 2 = 0"), changes.where("delivery_id % 2 = 1"), changes):
+        rows.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    stream = read_stream(spark, f"{scratch}/in", TRIP_CHANGE_SCHEMA, files_per_trigger=1)
+    query = revenue.zone_revenue(stream, f"{scratch}/out").option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert max(p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.stateOperators) == 4
+    assert [tuple(r) for r in current_zone_revenue(spark, f"{scratch}/out").collect()] == [(2, 240, float(sum(i for i in range(300, 600) if i % 5)))]
