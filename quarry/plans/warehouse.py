@@ -53,7 +53,9 @@ def replace_partitions(rows: DataFrame, table: str, column: str, values: Sequenc
     spark = rows.sparkSession
     folder = f"{table_location(spark, table)}/_rewritten/{uuid.uuid4().hex}"
     rows.write.partitionBy(column).parquet(folder)
-    files = spark.read.schema(rows.schema).parquet(folder).groupBy(column).agg(F.min("_metadata.file_path").alias("file"))
+    # Distinct first: the smallest text of each group is found by sorting, which then has one row a file.
+    files = spark.read.schema(rows.schema).parquet(folder).select(column, "_metadata.file_path").distinct()
+    files = files.groupBy(column).agg(F.min("file_path").alias("file"))
     places = {r[column]: unquote(r.file).rsplit("/", 1)[0] for r in files.collect()}
     located = {v: f"{_partition(column, v)} LOCATION '{place}'" for v, place in places.items()}
     if located:
