@@ -152,8 +152,9 @@ def _from_pivots(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Distance of each row (region, node, n) from the region's smallest node, the pivot; a pair is measured once."""
     pivots = rows.groupBy("region").agg(F.min("node").alias("pivot"))
     placed = rows.join(pivots, "region").where("node <> pivot")
-    base = sets.withColumnRenamed("node", "pivot").withColumnRenamed("shingles", "base").join(pivots.select("pivot").distinct(), "pivot")
-    pairs = placed.select("node", "pivot").distinct().join(sets, "node").join(bounded_broadcast(base, BROADCAST_PIVOTS), "pivot")
+    bases = sets.withColumnRenamed("node", "pivot").withColumnRenamed("shingles", "base")
+    base = bases.join(bounded_broadcast(pivots.select("pivot").distinct(), BROADCAST_IDS), "pivot")
+    pairs = sets.join(bounded_broadcast(placed.select("node", "pivot").distinct(), BROADCAST_IDS), "node").join(bounded_broadcast(base, BROADCAST_PIVOTS), "pivot")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,7 +188,8 @@ def _links(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             blocks = F.when(F.col("weight") <= REGION_SHINGLES, 1).otherwise(F.ceil(2 * F.col("weight") / REGION_SHINGLES)).cast("int")
             rest = rest.select("region", "node", "n", F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
             small, total = rest.select(F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other")).alias("region"), "node", "n"), 0
-        links = _joined_regions(small.join(sets, "node"), percent)
+        # Ids go to the sets, which are many times larger, and not the sets to the ids.
+        links = _joined_regions(sets.join(bounded_broadcast(small, BROADCAST_IDS), "node"), percent)
         found = links if found is None else found.union(links)
         if not total:
             return found
